@@ -107,3 +107,16 @@ WITH p AS (
 )
 SELECT run_id, reason IS NULL AS valid, reason, "lambda", lambda_ratio, rho, alpha, max_iters, abs_tol, rel_tol, num_groups
 FROM r"""
+
+SUFFICIENT_STATISTICS_SQL = SPARSE_BASE_SQL + """, lab AS (
+  SELECT obs_id, response FROM cur WHERE labelled
+), terms AS (
+  SELECT a.group_id, a.j, b.j AS k, a.value * b.value AS v
+  FROM s a JOIN s b ON a.group_id = b.group_id AND a.i = b.i AND a.j <= b.j
+  UNION ALL
+  SELECT s.group_id, s.j, -1 AS k, s.value * l.response FROM s JOIN lab l ON l.obs_id = s.i
+  UNION ALL
+  SELECT -1, -1, -1, response * response FROM lab
+)
+SELECT CAST(group_id AS BIGINT) AS group_id, CAST(j AS INTEGER) AS j, CAST(k AS INTEGER) AS k, sum(v) AS gram
+FROM terms GROUP BY group_id, j, k HAVING sum(v) <> 0"""
