@@ -16,6 +16,11 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INDEX_PATTERN = r"^\+?[0-9]+$"
 # Runs of spaces or tabs separate fields.
 FIELD_SEPARATOR = r"[ \t]+"
+# A whole line of an integer id followed by decimal numbers (possessive, so
+# a bad token fails in linear time).
+NUMBER_LINE_PATTERN = (
+    r"^\+?[0-9]++(?:[ \t]++[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)*+$"
+)
 
 _INF = float("inf")
 

@@ -9,6 +9,8 @@ partial aggregation.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,13 +108,39 @@ def block_matvec_shared(blocks: BlockMatrix, shared: list[float]) -> DataFrame:
     return blocks.columns.select("group_id", "j", dot(F.col("values"), b).alias("value"))
 
 
+def _tile_products(batches):
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            ja = np.asarray(row.ja, dtype=np.int64)
+            jb = np.asarray(row.jb, dtype=np.int64)
+            a = np.stack(row.va)
+            b = np.stack(row.vb)
+            prod = a @ b.T
+            ii = np.repeat(ja, len(jb))
+            jj = np.tile(jb, len(ja))
+            vals = prod.ravel()
+            gid = np.full(ii.size, row.group_id, dtype=np.int64)
+            if row.tile_a == row.tile_b:
+                yield pd.DataFrame({"group_id": gid, "i": ii, "j": jj, "value": vals})
+            else:
+                yield pd.DataFrame(
+                    {
+                        "group_id": np.concatenate([gid, gid]),
+                        "i": np.concatenate([ii, jj]),
+                        "j": np.concatenate([jj, ii]),
+                        "value": np.concatenate([vals, vals]),
+                    }
+                )
+
+
 def block_gram(blocks: BlockMatrix, tile: int = GRAM_TILE_COLUMNS) -> DataFrame:
     """``A_g' A_g`` for every group, every pair of local columns, zeros included.
 
-    Columns of a group are cut into tiles of ``tile`` columns. Each column is
-    replicated once per tile of its group on each side, and the sides meet on
-    ``(group_id, tile_a, tile_b)``, so one task pairs at most ``tile * tile``
-    columns however large a group is.
+    Columns of a group are packed into tiles of at most ``tile`` columns. Each
+    tile is replicated to the tiles it pairs with (``tile_a <= tile_b``, the
+    other half follows by symmetry) and the pairs meet on
+    ``(group_id, tile_a, tile_b)``; one task multiplies one tile pair with
+    NumPy, so no task holds more than two tiles however large a group is.
     """
     n, k = blocks.n, blocks.num_groups
     g = F.col("group_id")
@@ -121,18 +149,23 @@ def block_gram(blocks: BlockMatrix, tile: int = GRAM_TILE_COLUMNS) -> DataFrame:
         return F.floor((gg * F.lit(n) + F.lit(k - 1)) / F.lit(k))
 
     tiles = F.floor((start(g + 1) - start(g) + F.lit(tile - 1)) / F.lit(tile)).cast("int")
-    base = blocks.columns.select("group_id", "j", "values", (F.col("j") / tile).cast("int").alias("own"), tiles.alias("nt"))
-    left = base.select(
-        "group_id", F.col("j").alias("a"), F.col("values").alias("va"), F.col("own").alias("tile_a"),
-        F.explode(F.sequence(F.lit(0), F.col("nt") - 1)).alias("tile_b"),
+    packed = (
+        blocks.columns.withColumn("tile", (F.col("j") / tile).cast("int"))
+        .withColumn("nt", tiles)
+        .groupBy("group_id", "tile", "nt")
+        .agg(F.sort_array(F.collect_list(F.struct("j", "values"))).alias("cols"))
+        .select("group_id", "tile", "nt", F.col("cols.j").alias("js"), F.col("cols.values").alias("vs"))
     )
-    right = base.select(
-        "group_id", F.col("j").alias("b"), F.col("values").alias("vb"), F.col("own").alias("tile_b"),
-        F.explode(F.sequence(F.lit(0), F.col("nt") - 1)).alias("tile_a"),
+    left = packed.select(
+        "group_id", F.col("tile").alias("tile_a"), F.col("js").alias("ja"), F.col("vs").alias("va"),
+        F.explode(F.sequence(F.col("tile"), F.col("nt") - 1)).alias("tile_b"),
     )
-    return left.join(right, ["group_id", "tile_a", "tile_b"]).select(
-        "group_id", F.col("a").alias("i"), F.col("b").alias("j"), dot(F.col("va"), F.col("vb")).alias("value")
+    right = packed.select(
+        "group_id", F.col("tile").alias("tile_b"), F.col("js").alias("jb"), F.col("vs").alias("vb"),
+        F.explode(F.sequence(F.lit(0), F.col("tile"))).alias("tile_a"),
     )
+    pairs = left.join(right, ["group_id", "tile_a", "tile_b"])
+    return pairs.mapInPandas(_tile_products, "group_id long, i long, j long, value double")
 
 
 def group_norms(v: DataFrame) -> DataFrame:

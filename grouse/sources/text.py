@@ -16,7 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouse.functions.parse import is_finite, parse_index, parse_number, split_fields, strip_blanks
+from grouse.functions.parse import (
+    NUMBER_LINE_PATTERN,
+    is_finite,
+    parse_index,
+    parse_number,
+    split_fields,
+    strip_blanks,
+)
 
 # Observations per matrix line in the dense column layout (values after col_id).
 DENSE_OBSERVATIONS = 64
@@ -62,28 +69,37 @@ def parse_matrix_lines(lines: DataFrame, observations: int = DENSE_OBSERVATIONS)
     Columns: ``line_id, col_id, values, reason`` where ``reason`` is null for a
     good line, else ``ragged`` (field count is not ``1 + observations``) or
     ``token`` (a field is not a finite number or the id is not an integer).
+    The whole line is checked by one regular expression and the values are
+    cast as one array, so parsing stays in generated code.
     """
     body = strip_blanks(F.regexp_replace(F.col("line"), "\r$", ""), carriage_returns=False)
-    fields = split_fields(F.col("body"))
     parsed = (
         lines.select("line_id", body.alias("body"))
         .where(F.col("body") != "")
-        .select("line_id", fields.alias("fields"))
+        .select("line_id", "body", split_fields(F.col("body")).alias("fields"))
         .select(
             "line_id",
             F.size("fields").alias("nfields"),
-            parse_index(F.col("fields")[0]).alias("col_id"),
-            F.transform(F.slice("fields", 2, observations), parse_number).alias("values"),
+            F.col("body").rlike(NUMBER_LINE_PATTERN).alias("tokens_ok"),
+            "fields",
         )
     )
-    reason = (
-        F.when(F.col("nfields") != observations + 1, F.lit("ragged"))
-        .when(
-            F.col("col_id").isNull() | ~F.forall("values", lambda v: v.isNotNull()),
-            F.lit("token"),
-        )
+    shaped = F.col("tokens_ok") & (F.col("nfields") == observations + 1)
+    values = F.when(shaped, F.slice("fields", 2, observations).cast("array<double>"))
+    with_values = parsed.select(
+        "line_id",
+        "nfields",
+        "tokens_ok",
+        F.when(F.col("tokens_ok"), F.col("fields")[0].try_cast("bigint")).alias("col_id"),
+        values.alias("values"),
+    )
+    finite = (F.array_max("values") < F.lit(float("inf"))) & (F.array_min("values") > F.lit(float("-inf")))
+    reason = F.when(F.col("nfields") != observations + 1, F.lit("ragged")).when(
+        ~F.col("tokens_ok") | F.col("col_id").isNull() | ~finite, F.lit("token")
+    )
+    return with_values.select(
+        "line_id", "col_id", F.when(reason.isNull(), F.col("values")).alias("values"), reason.alias("reason")
     )
-    return parsed.select("line_id", "col_id", "values", reason.alias("reason"))
 
 
 def ingest_matrix_text(lines: DataFrame, observations: int = DENSE_OBSERVATIONS) -> MatrixText:

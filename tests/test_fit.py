@@ -154,3 +154,14 @@ def test_sparse_design_of_dense_data_is_tall_summary(spark):
     assert np.allclose(gram[:4, :4], a.T @ a) and np.allclose(gram[:4, 4], a.T @ b)
     assert gram[4, 4] == pytest.approx(b @ b)
     assert SparseDesign(cells, resp).used_features().count() == 4
+
+
+def test_embedding_groups_match_the_known_optimum(spark, data_root):
+    from grouse.queries.embeddings import embedding_group_selection
+
+    rows = embedding_group_selection(spark, f"{data_root}/sf0.001").orderBy("group_id").collect()
+    assert rows[0].lambda_max == pytest.approx(27.198619, rel=1e-6)
+    assert rows[0].objective == pytest.approx(2203.495071, rel=1e-8)
+    want = [0, 0, 0.529392, 0.151432, 0.351112, 0.618669, 0, 0.186516]
+    assert [r.coef_norm for r in rows] == pytest.approx(want, abs=1e-5)
+    assert [r.active for r in rows] == [w > 0 for w in want]
