@@ -44,6 +44,7 @@ class WideSpace(SharedSpace):
         self.lam = np.maximum(s, 0.0)
         self.u = u  # (N, m, r)
         self.uh = u * np.sqrt(self.lam)[:, None, :]
+        self.uh_t = np.ascontiguousarray(self.uh.transpose(0, 2, 1))
         self.b = np.asarray(b, dtype=float)
         self.n = n
 
@@ -51,10 +52,10 @@ class WideSpace(SharedSpace):
         return w
 
     def project(self, mw):
-        return np.einsum("gmr,m->gr", self.uh, mw)
+        return self.uh_t @ mw
 
     def combine(self, y):
-        return np.einsum("gmr,gr->m", self.uh, y)
+        return np.matmul(self.uh, y[:, :, None])[:, :, 0].sum(axis=0)
 
     def column_weights(self, y: np.ndarray) -> np.ndarray:
         """``w_g`` with ``x_g = A_g' w_g`` for every group: ``(N, m)``."""
@@ -65,12 +66,18 @@ class WideSpace(SharedSpace):
 
 
 class TallSpace(SharedSpace):
-    """Span of ``[A b]`` in coefficient form, with the cross-Gram as metric."""
+    """Span of ``[A b]`` in coefficient form, with the cross-Gram as metric.
+
+    Shared vectors are kept in the eigenbasis of every group's Gram
+    (``Q = diag(V_g)``, the response coordinate unchanged) and the metric is
+    stored as ``Q' M Q``. A group's correlation ``V_g' A_g' w`` is then a slice
+    of one matrix-vector product, and ``sum_g A_g V_g y_g`` is ``y`` itself.
+    """
 
     def __init__(self, gram: np.ndarray, feature_groups: np.ndarray):
-        self.gram = gram
         n = gram.shape[0] - 1
         self.n = n
+        self.cross_gram = gram
         groups, starts = np.unique(feature_groups, return_index=True)
         order = np.argsort(starts)
         self.group_ids = [int(g) for g in groups[order]]
@@ -81,6 +88,7 @@ class TallSpace(SharedSpace):
         self.index = np.full((big_n, pmax), n + 1, dtype=np.int64)
         self.vecs = np.zeros((big_n, pmax, pmax))
         self.lam = np.zeros((big_n, pmax))
+        rotated = np.array(gram, dtype=float, copy=True)
         for g in range(big_n):
             lo, size = bounds[g], sizes[g]
             self.index[g, :size] = np.arange(lo, lo + size)
@@ -88,6 +96,12 @@ class TallSpace(SharedSpace):
             lam, vecs = np.linalg.eigh((block + block.T) / 2.0)
             self.lam[g, :size] = np.maximum(lam, 0.0)
             self.vecs[g, :size, :size] = vecs
+            rotated[lo : lo + size, :] = vecs.T @ rotated[lo : lo + size, :]
+        for g in range(big_n):
+            lo, size = bounds[g], sizes[g]
+            rotated[:, lo : lo + size] = rotated[:, lo : lo + size] @ self.vecs[g, :size, :size]
+        self.gram = (rotated + rotated.T) / 2.0
+        self.flat_index = self.index.ravel()
         self.b = np.zeros(n + 1)
         self.b[n] = 1.0
 
@@ -95,18 +109,20 @@ class TallSpace(SharedSpace):
         return self.gram @ w
 
     def project(self, mw):
-        padded = np.concatenate([mw, [0.0, 0.0]])[self.index]
-        return np.einsum("gpr,gp->gr", self.vecs, padded)
+        return np.concatenate([mw, [0.0, 0.0]])[self.index]
 
     def combine(self, y):
-        x = np.einsum("gpr,gr->gp", self.vecs, y)
         out = np.zeros(self.n + 3)
-        np.add.at(out, self.index.ravel(), x.ravel())
+        out[self.flat_index] = y.ravel()
+        out[self.n + 1] = 0.0
         return out[: self.n + 1]
 
     def coefficients(self, y: np.ndarray) -> np.ndarray:
-        """Coefficients in feature order."""
-        return self.combine(y)[: self.n]
+        """Coefficients in feature order: ``x_g = V_g y_g``."""
+        x = np.matmul(self.vecs, y[:, :, None])[:, :, 0]
+        out = np.zeros(self.n + 3)
+        out[self.flat_index] = x.ravel()
+        return out[: self.n]
 
 
 _KERNEL_SCHEMA = T.StructType(

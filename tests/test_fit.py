@@ -150,7 +150,7 @@ def test_sparse_design_of_dense_data_is_tall_summary(spark):
     )
     resp = spark.createDataFrame([(i, float(b[i])) for i in range(10)], "obs_id long, response double")
     space, feats = tall_space(spark, cells, resp)
-    gram = space.gram
+    gram = space.cross_gram
     assert np.allclose(gram[:4, :4], a.T @ a) and np.allclose(gram[:4, 4], a.T @ b)
     assert gram[4, 4] == pytest.approx(b @ b)
     assert SparseDesign(cells, resp).used_features().count() == 4
