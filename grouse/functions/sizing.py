@@ -21,3 +21,16 @@ def require_at_most(n: int, limit: int, what: str) -> None:
     """Fail early, with a clear message, when a bounded quantity exceeds its limit."""
     if n > limit:
         raise ValueError(f"{what} is {n}, above the limit of {limit}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an input with fewer partitions than the cluster has cores.
+
+    Row-heavy parsing (regular expressions, casts) then runs on every core
+    instead of one task per small file; inputs that are already split are
+    left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -241,7 +241,8 @@ def sparse_lambda_path(
     """Each group's coefficient norm at each penalty fraction, warm-started down the path."""
     row = tables.settings_row(_params(spark, data_dir), run_id)
     summary = summarise(spark, _design(spark, data_dir))
-    names = dict(zip(_group_names(spark, data_dir)["group_id"].astype(int), _group_names(spark, data_dir)["group_name"]))
+    name_table = _group_names(spark, data_dir)
+    names = dict(zip(name_table["group_id"].astype(int), name_table["group_name"]))
     path = out_dir or work_path(spark, f"sparse_lambda_path_{run_id}")
     out, start = [], None
     for ratio in sorted(set(ratios), reverse=True):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from grouse.functions.parse import (
     split_fields,
     strip_blanks,
 )
+from grouse.functions.sizing import spread
 
 # Observations per matrix line in the dense column layout (values after col_id).
 DENSE_OBSERVATIONS = 64
@@ -108,7 +110,7 @@ def ingest_matrix_text(lines: DataFrame, observations: int = DENSE_OBSERVATIONS)
     Good lines repeating a column with equal values count once; a column whose
     good lines disagree is quarantined entirely with reason ``conflict``.
     """
-    parsed = parse_matrix_lines(lines, observations)
+    parsed = parse_matrix_lines(spread(lines), observations).persist(StorageLevel.MEMORY_AND_DISK)
     good = parsed.where(F.col("reason").isNull())
     distinct_columns = good.select("col_id", "values").distinct()
     versions = distinct_columns.groupBy("col_id").agg(F.count("*").alias("versions"))

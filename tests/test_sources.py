@@ -143,3 +143,25 @@ def test_clean_feature_cells_reasons(spark):
         (2, 12, "conflict"), (2, 12, "conflict"), (7, 10, "unknown_observation"),
     ]
     assert not any(math.isnan(v) for _, _, v, _ in clean)
+
+
+def test_text_files_round_trip(spark, scratch):
+    from grouse.sources.files import read_text_lines
+
+    # Made-up matrix text in two files, written by Spark and read back as lines.
+    first = ["0 1.0 2.0 ", "1 3.0 4.0\r", "2 x 1"]
+    second = ["3 5.0 6.0", "", "4 7.0 8.0"]
+    for name, lines in [("a", first), ("b", second)]:
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{scratch}/{name}"
+        )
+    read = read_text_lines(spark, f"{scratch}/*").collect()
+    by_file = {}
+    for r in read:
+        by_file.setdefault(r.file_name.rsplit("/", 2)[-2], []).append((r.line_no, r.line))
+    assert sorted(by_file["a"]) == [(1, first[0]), (2, first[1]), (3, first[2])]
+    assert sorted(by_file["b"]) == [(1, second[0]), (2, second[1]), (3, second[2])]
+    assert sorted(r.line_id for r in read) == list(range(6))
+    text = ingest_matrix_text(spark.createDataFrame(read), observations=2)
+    assert sorted(r.col_id for r in text.columns.collect()) == [0, 1, 3, 4]
+    assert [r.reason for r in text.quarantine.collect()] == ["token"]
