@@ -345,3 +345,27 @@ def coefficient_group_report(spark: SparkSession, data_dir: str, run_id: int = D
         F.when(active, F.row_number().over(w)).cast("int").alias("rank"),
     )
 
+
+
+def distributed_fit_history(
+    spark: SparkSession, data_dir: str, run_id: int = 1021, out_dir: str | None = None
+) -> DataFrame:
+    """The sparse fit's history from the plan that keeps all state in Spark tables.
+
+    For designs beyond the summary limits; its history equals
+    ``sparse_fit_history`` for the same run. The default run is the
+    two-iteration cap of the settings table.
+    """
+    from grouse.plans.distributed import distributed_admm
+
+    design = _design(spark, data_dir)
+    lambda_max = sp.group_scores(design).agg(F.max("score")).first()[0] or 0.0
+    row = tables.settings_row(_params(spark, data_dir), run_id)
+    settings = settings_from_row(row, resolve_penalty_value(row, float(lambda_max)))
+    path = out_dir or work_path(spark, f"distributed_fit_{run_id}")
+    fit = distributed_admm(spark, design, settings, path)
+    history_frame(spark, fit.history).withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/history")
+    fit.features.write.mode("overwrite").parquet(f"{path}/coefficients")
+    return spark.read.parquet(f"{path}/history").select("run_id", *HISTORY_COLUMNS)

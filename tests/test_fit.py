@@ -165,3 +165,23 @@ def test_embedding_groups_match_the_known_optimum(spark, data_root):
     want = [0, 0, 0.529392, 0.151432, 0.351112, 0.618669, 0, 0.186516]
     assert [r.coef_norm for r in rows] == pytest.approx(want, abs=1e-5)
     assert [r.active for r in rows] == [w > 0 for w in want]
+
+
+def test_distributed_plan_has_the_summary_history(spark, data_root, scratch):
+    from grouse.operators.sparse import sparse_design
+    from grouse.plans.distributed import distributed_admm
+    from grouse.plans.sparse import summarise
+    from grouse.sources.tables import clean_feature_cells, current_observations
+
+    d = f"{data_root}/sf0.001"
+    obs = read_table(spark, d, "observations")
+    clean = clean_feature_cells(read_table(spark, d, "feature_cells"), read_table(spark, d, "feature_groups"), obs).clean
+    design = sparse_design(clean, current_observations(obs))
+    summary = summarise(spark, design)
+    settings = Settings(penalty=0.8 * summary.lambda_max, rho=10.0, alpha=1.4, max_iters=3, abs_tol=1e-6, rel_tol=1e-5)
+    want = admm(summary.space, settings).history
+    got = distributed_admm(spark, design, settings, scratch).history
+    assert len(got) == len(want)
+    for a, b in zip(want, got):
+        for c in ["r_norm", "eps_pri", "s_norm", "eps_dual", "objective"]:
+            assert b[c] == pytest.approx(a[c], rel=1e-9)
