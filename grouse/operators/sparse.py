@@ -63,6 +63,22 @@ def group_gram(design: SparseDesign) -> DataFrame:
     )
 
 
+def feature_gram(design: SparseDesign) -> DataFrame:
+    """``A_g'A_g`` keyed by feature ids: ``(group_id, fa, fb, value)``, pairs seen together only."""
+    left = design.cells.select("group_id", "obs_id", F.col("feature_id").alias("fa"), F.col("value").alias("a"))
+    right = design.cells.select("group_id", "obs_id", F.col("feature_id").alias("fb"), F.col("value").alias("b"))
+    return left.join(right, ["group_id", "obs_id"]).groupBy("group_id", "fa", "fb").agg(
+        F.sum(F.col("a") * F.col("b")).alias("value")
+    )
+
+
+def feature_correlations(design: SparseDesign) -> DataFrame:
+    """``(A_g'b)`` per used feature: ``(group_id, feature_id, value)``."""
+    return design.cells.join(design.response, "obs_id").groupBy("group_id", "feature_id").agg(
+        F.sum(F.col("value") * F.col("response")).alias("value")
+    )
+
+
 def group_correlations(design: SparseDesign) -> DataFrame:
     """``(A_g'b)_j`` for every used feature: ``(group_id, j, value)``."""
     return design.blocks.join(design.response.withColumnRenamed("obs_id", "i"), "i").groupBy("group_id", "j").agg(
@@ -98,20 +114,20 @@ def block_shape(design: SparseDesign, catalogue: DataFrame) -> DataFrame:
 
 def _ridge_group(nu: float, yy: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pos = np.sort(pdf.loc[pdf["k"] >= 0, "j"].unique())
-        at = {int(p): n for n, p in enumerate(pos)}
-        p = len(pos)
+        feats = np.sort(pdf.loc[pdf["fb"] >= 0, "fa"].unique())
+        at = {int(f): n for n, f in enumerate(feats)}
+        p = len(feats)
         gram = np.zeros((p, p))
         rhs = np.zeros(p)
-        for j, k, v in zip(pdf["j"].to_numpy(), pdf["k"].to_numpy(), pdf["value"].to_numpy()):
-            if k < 0:
-                rhs[at[int(j)]] = v
+        for fa, fb, v in zip(pdf["fa"].to_numpy(), pdf["fb"].to_numpy(), pdf["value"].to_numpy()):
+            if fb < 0:
+                rhs[at[int(fa)]] = v
             else:
-                gram[at[int(j)], at[int(k)]] = v
+                gram[at[int(fa)], at[int(fb)]] = v
         y = ridge_solve(gram + nu * np.eye(p), rhs)
         fit = float(y @ gram @ y) / yy if yy > 0 else float("nan")
         return pd.DataFrame(
-            {"group_id": int(pdf["group_id"].iloc[0]), "j": pos.astype(np.int32), "coef": y, "group_fit": fit}
+            {"group_id": int(pdf["group_id"].iloc[0]), "feature_id": feats.astype(np.int64), "coef": y, "group_fit": fit}
         )
 
     return solve
@@ -121,21 +137,27 @@ def group_ridge(design: SparseDesign, nu: float = 1.0) -> DataFrame:
     """One ridge regression of the response on each group's features alone.
 
     Each group's ``(A_g'A_g + nu I) y = A_g'b`` is solved in its own task from
-    its Gram and correlations; ``group_fit = ||A_g y||^2 / ||b||^2``.
+    its Gram and correlations, keyed by feature id (positions label the
+    output only); ``group_fit = ||A_g y||^2 / ||b||^2``.
+    Returns ``(group_id, feature_id, coef, group_fit)``.
     """
     if not nu > 0:
         raise ValueError(f"nu must be positive, got {nu}")
     yy = design.response.agg(F.sum(F.col("response") * F.col("response"))).first()[0] or 0.0
-    used = design.used_features().select("group_id", F.col("position").alias("j"))
-    diag = used.select("group_id", "j", F.col("j").alias("k"), F.lit(0.0).alias("value"))
+    used = design.used_features().select("group_id", F.col("feature_id").alias("fa"))
+    diag = used.select("group_id", "fa", F.col("fa").alias("fb"), F.lit(0.0).alias("value"))
     entries = (
-        group_gram(design)
+        feature_gram(design)
         .unionByName(diag)
-        .unionByName(group_correlations(design).select("group_id", "j", F.lit(-1).alias("k"), "value"))
-        .unionByName(used.select("group_id", "j", F.lit(-1).alias("k"), F.lit(0.0).alias("value")))
-        .groupBy("group_id", "j", "k")
+        .unionByName(
+            feature_correlations(design).select(
+                "group_id", F.col("feature_id").alias("fa"), F.lit(-1).cast("bigint").alias("fb"), "value"
+            )
+        )
+        .unionByName(used.select("group_id", "fa", F.lit(-1).cast("bigint").alias("fb"), F.lit(0.0).alias("value")))
+        .groupBy("group_id", "fa", "fb")
         .agg(F.sum("value").alias("value"))
     )
     return entries.groupBy("group_id").applyInPandas(
-        _ridge_group(float(nu), float(yy)), "group_id long, j int, coef double, group_fit double"
+        _ridge_group(float(nu), float(yy)), "group_id long, feature_id long, coef double, group_fit double"
     )

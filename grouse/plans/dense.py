@@ -198,3 +198,12 @@ def r_squared(loss: float, response: list[float]) -> float:
     b = np.asarray(response)
     tss = float(np.sum((b - b.mean()) ** 2))
     return 1.0 - 2.0 * loss / tss if tss > 0 else math.nan
+
+
+def write_histories(spark: SparkSession, runs: list[tuple[int, list[dict]]], path: str) -> None:
+    """Write the histories of many runs as one table partitioned by ``run_id``."""
+    rows = [(int(run_id), *[r[c] for c in HISTORY_COLUMNS]) for run_id, hist in runs for r in hist]
+    frame = spark.createDataFrame(
+        rows, "run_id long, iter int, " + ", ".join(f"{c} double" for c in HISTORY_COLUMNS[1:])
+    )
+    frame.write.mode("overwrite").partitionBy("run_id").parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grouse.operators import sparse as sp
 from grouse.plans.admm import HISTORY_COLUMNS, State
-from grouse.plans.dense import history_frame, resolve_penalty_value, settings_from_row
+from grouse.plans.dense import history_frame, resolve_penalty_value, settings_from_row, write_histories
 from grouse.plans.sparse import SparseFit, coefficients_frame, fit_sparse, summarise
 from grouse.session import read_table, work_path
 from grouse.sources import tables
@@ -96,7 +96,7 @@ def sparse_group_ridge(spark: SparkSession, data_dir: str, nu: float = 1.0) -> D
     design = _design(spark, data_dir)
     ridge = sp.group_ridge(design, nu)
     feats = design.used_features().select("feature_id", "group_id", F.col("position").alias("j"))
-    return feats.join(ridge, ["group_id", "j"]).select("feature_id", "group_id", "j", "coef", "group_fit")
+    return feats.join(ridge, ["group_id", "feature_id"]).select("feature_id", "group_id", "j", "coef", "group_fit")
 
 
 def unassigned_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,14 +199,12 @@ def sparse_rho_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Every valid settings row fitted on one shared summary; a summary row per run."""
     summary = summarise(spark, _design(spark, data_dir))
     path = out_dir or work_path(spark, "sparse_sweep")
-    rows = []
+    rows, histories = [], []
     for r in tables.validate_fit_params(_params(spark, data_dir)).where("valid").orderBy("run_id").collect():
         row = r.asDict()
         settings = settings_from_row(row, resolve_penalty_value(row, summary.lambda_max))
         fit = fit_sparse(summary, settings)
-        history_frame(spark, fit.result.history).withColumn("run_id", F.lit(row["run_id"]).cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/history/run_id={row['run_id']}")
+        histories.append((row["run_id"], fit.result.history))
         rows.append(
             (
                 row["run_id"],
@@ -219,6 +217,7 @@ def sparse_rho_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = N
                 fit.active_groups(),
             )
         )
+    write_histories(spark, histories, f"{path}/history")
     return spark.createDataFrame(
         rows,
         "run_id long, rho double, lambda_max double, penalty double, iterations int, converged boolean, "

@@ -103,3 +103,25 @@ def test_group_shrink_job_zero_test(spark):
     assert [v for _, v in at3] == pytest.approx([1.2, 1.6])
     at5 = [r.value for r in group_shrink(bm, [3.0, 4.0], 5.0).collect()]
     assert at5 == [0.0, 0.0]
+
+
+def test_block_solve_and_shrink_match_direct_solves(spark, data_root):
+    from grouse.queries import dense
+
+    d = f"{data_root}/sf0.001"
+    data = dense.dense_input(spark, d)
+    bm = data.blocks(3)
+    cols = sorted((r.group_id, r.j, r["values"]) for r in bm.columns.collect())
+    b = np.asarray(data.response)
+    solved = {(r.group_id, r.j): r.value for r in dense.block_solve(spark, d, nu=0.5).collect()}
+    shrunk = {(r.group_id, r.j): r.value for r in dense.group_shrink(spark, d, mu=1.0).collect()}
+    for g in range(3):
+        a = np.array([v for gg, _, v in cols if gg == g]).T
+        gram, q = a.T @ a, a.T @ b
+        y = np.array([solved[(g, j)] for j in range(a.shape[1])])
+        assert np.linalg.norm((gram + 0.5 * np.eye(len(q))) @ y - q) <= 1e-8 * max(1.0, np.linalg.norm(q))
+        want = group_shrink_dense(gram, q, 1.0)
+        got = np.array([shrunk[(g, j)] for j in range(a.shape[1])])
+        assert np.linalg.norm(got - want) <= 1e-6 * max(np.linalg.norm(want), 1e-12) or (
+            np.all(want == 0) and np.all(got == 0)
+        )
