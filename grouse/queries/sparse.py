@@ -180,11 +180,36 @@ def _write_fit(spark: SparkSession, fit: SparseFit, run_id: int, path: str) -> D
     return spark.read.parquet(f"{path}/coefficients")
 
 
-def fit_sparse_cells(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
-    """Fit on the sparse design; one coefficient per used feature."""
-    _, fit = _fit_run(spark, data_dir, run_id)
+def fit_sparse_cells(
+    spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, out_dir: str | None = None, plan: str = "auto"
+) -> DataFrame:
+    """Fit on the sparse design; one coefficient per used feature.
+
+    ``plan``: ``summary`` (iterate on the cross-Gram), ``distributed`` (all
+    state in Spark tables) or ``auto``, which takes the summary while the used
+    feature count is within its limit and the distributed plan beyond it.
+    """
+    from grouse.plans.distributed import coefficients_from_state, distributed_admm
+    from grouse.plans.summary import MAX_TALL_FEATURES
+
     path = out_dir or work_path(spark, f"sparse_fit_{run_id}")
-    return _write_fit(spark, fit, run_id, path).select("run_id", "feature_id", "group_id", "coef", "active")
+    design = _design(spark, data_dir)
+    if plan == "auto":
+        plan = "summary" if design.used_features().count() <= MAX_TALL_FEATURES else "distributed"
+    if plan == "summary":
+        _, fit = _fit_run(spark, data_dir, run_id, summary=summarise(spark, design))
+        return _write_fit(spark, fit, run_id, path).select("run_id", "feature_id", "group_id", "coef", "active")
+    row = tables.settings_row(_params(spark, data_dir), run_id)
+    lambda_max = sp.group_scores(design).agg(F.max("score")).first()[0] or 0.0
+    settings = settings_from_row(row, resolve_penalty_value(row, float(lambda_max)))
+    fit = distributed_admm(spark, design, settings, path)
+    coefficients_from_state(fit.features).select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "feature_id", "group_id", "coef", "active"
+    ).write.mode("overwrite").parquet(f"{path}/coefficients")
+    history_frame(spark, fit.history).withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/history")
+    return spark.read.parquet(f"{path}/coefficients")
 
 
 def sparse_fit_history(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:

@@ -185,3 +185,13 @@ def test_distributed_plan_has_the_summary_history(spark, data_root, scratch):
     for a, b in zip(want, got):
         for c in ["r_norm", "eps_pri", "s_norm", "eps_dual", "objective"]:
             assert b[c] == pytest.approx(a[c], rel=1e-9)
+
+
+def test_distributed_plan_gives_the_same_dense_and_sparse_fits(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for job, key in [(dense_fits.fit_dense_text, "col_id"), (sparse.fit_sparse_cells, "feature_id")]:
+        a = {r[key]: r.coef for r in job(spark, d, run_id=1021, plan="summary").collect()}
+        b = {r[key]: r.coef for r in job(spark, d, run_id=1021, plan="distributed").collect()}
+        assert set(a) == set(b)
+        scale = max(1e-12, max(abs(v) for v in a.values()))
+        assert all(abs(a[k] - b[k]) <= 1e-9 * scale for k in a)
