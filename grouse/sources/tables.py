@@ -99,8 +99,8 @@ def observation_versions(observations: DataFrame) -> DataFrame:
     return observations.select(
         F.col("obs_id").cast("bigint").alias("obs_id"),
         F.col("response").cast("double").alias("response"),
-        "recorded_at",
-        "loaded_at",
+        F.col("recorded_at").cast("timestamp").alias("recorded_at"),
+        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
     ).dropDuplicates()
 
 
