@@ -198,7 +198,6 @@ def polish(space: SharedSpace, penalty: float, y: np.ndarray, steps: int = 20000
     Used where a result is compared with the exact optimum; it starts from an
     ADMM result and never changes the iteration history.
     """
-    lam = space.lam
     lip = float(_top_eigen(space))
     if lip <= 0:
         return np.zeros_like(y)
@@ -217,7 +216,6 @@ def polish(space: SharedSpace, penalty: float, y: np.ndarray, steps: int = 20000
         x, tk = x_new, t_new
         if change <= tol * max(1.0, float(np.max(np.abs(x))) if x.size else 1.0):
             break
-    del lam
     return x
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dense text jobs.
+"""Equivalent SQL (DuckDB dialect) for the dense text jobs.
 
 Each constant is a template over the views ``matrix_lines``, ``response_lines``
 and ``vector_lines``; ``{groups}`` and other fields are filled with ``format``.

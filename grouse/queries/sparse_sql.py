@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning and sparse design jobs.
+"""Equivalent SQL (DuckDB dialect) for the cleaning and sparse design jobs.
 
 Templates over the views ``observations``, ``feature_cells``, ``feature_groups``
 and ``fit_params``; tests compare them with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Spark jobs against reference SQL over the same tables."""
+"""Spark jobs against equivalent SQL over the same tables."""
 
 import pytest
 
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_job_matches_equivalent_sql(spark, data_root, job, sql, scale):
     d = f"{data_root}/{scale}"
     assert_frames_match(job(spark, d).toPandas(), duckdb_frame(sql, d))
