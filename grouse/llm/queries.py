@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouse.llm import simhash
-from grouse.session import read_table
+from grouse.llm import bytebpe, packing, simhash, tokenfiles
+from grouse.session import read_table, work_path
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +23,30 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2048 tokens."""
+    placed = packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of every document by a multilingual byte-level vocabulary, and the bytes they decode to, as digests."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    coded = bytebpe.encode_documents(read_table(spark, data_dir, "documents"), ranks, offsets=False)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(bytebpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ids of all documents in as few bits as they need, read them back and report each document's place."""
+    path = work_path(spark, "tokens")
+    tokenfiles.write_tokens(read_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return tokenfiles.read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
