@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, packing, simhash, tokenfiles
+from grouse.llm import bytebpe, fingerprint, packing, simhash, tokenfiles
 from grouse.session import read_table, work_path
 
 
@@ -50,3 +50,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenfiles.read_tokens(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to a half-rewritten copy and to the next document."""
+    return fingerprint.compare_with_next(read_table(spark, data_dir, "documents"))
