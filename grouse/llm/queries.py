@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, fingerprint, packing, simhash, tokenfiles
+from grouse.llm import bytebpe, fingerprint, language, packing, quality, rules, simhash, tokenfiles
+from grouse.llm.common import id_remainder
 from grouse.session import read_table, work_path
 
 
@@ -55,3 +56,22 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to a half-rewritten copy and to the next document."""
     return fingerprint.compare_with_next(read_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from heuristics, and whether it is good enough to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.judge(docs, quality.learn(docs)).select("doc_id", "quality", "kept")
+
+
+def judged_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain counts of every document and whether its make-up is that of a language of the corpus."""
+    return rules.judge(read_table(spark, data_dir, "documents"))

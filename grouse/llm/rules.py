@@ -10,6 +10,7 @@ references are a few hundred numbers for each language.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,10 @@ COMMON_WORDS = {
     "es": "de la que el en y a los del se las por un para con no una su al es",
     "fr": "de la le et les des en un du une que est pour qui dans par au sur pas avec",
 }
+BLANK_CLASS = r"\s+"
 #: Regular expressions of the character classes, each tried on what the ones before have left.
-CHARACTER_CLASSES = [r"\p{Ll}+", r"\p{Lu}+", r"[\p{L}\p{M}]+", r"\s+", r"[.,;:?!'\"()-]+", r"\p{N}+"]
+#: None takes a symbol, so all of those are in the rest.
+CHARACTER_CLASSES = [r"\p{Ll}+", r"\p{Lu}+", r"[\p{L}\p{M}]+", BLANK_CLASS, r"[.,;:?!'\"()-]+", r"\p{N}+"]
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -67,8 +70,6 @@ def measured(docs: DataFrame, id_col: str, text_col: str, lang_col: str, common:
     lines = F.filter(F.split("rest0", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     df = df.withColumns({
         "words": words,
-        "word_chars": F.length(F.translate("rest0", BLANKS, "")).cast("bigint"),
-        "n_symbols": (F.length("rest0") - F.length(F.translate("rest0", SYMBOLS, ""))).cast("bigint"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
     })
     for k, kind in enumerate(CHARACTER_CLASSES):
@@ -80,25 +81,64 @@ def measured(docs: DataFrame, id_col: str, text_col: str, lang_col: str, common:
     letter = F.create_map(*(F.lit(x) for pair in letters.items() for x in pair))
     known = F.array_join(F.transform(F.filter("words", lambda w: w.isin(common)), lambda w: letter[w]), "")
     df = df.select(
-        "doc_id", "lang", F.size("words").cast("bigint").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-        repeated_words(F.col("words")).alias("n_repeat_words"), F.array(*classes).alias("classes"), known.alias("known"),
+        "doc_id",
+        "lang",
+        F.size("words").cast("bigint").alias("n_words"),
+        (F.length("rest0") - classes[CHARACTER_CLASSES.index(BLANK_CLASS)]).cast("bigint").alias("word_chars"),
+        (F.length(f"rest{last}") - F.length(F.translate(f"rest{last}", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        "n_dup_lines",
+        repeated_words(F.col("words")).alias("n_repeat_words"),
+        F.array(*classes).alias("classes"),
+        known.alias("known"),
     )
     each = [F.length("known") - F.length(F.replace("known", F.lit(x), F.lit(""))) for x in letters.values()]
     return df.withColumn("common", F.array(*each, F.col("n_words").cast("int") - F.length("known"))).drop("known")
 
 
-def distance(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (base 2, from 0 to 1) of a histogram from a reference; null if the histogram is empty."""
-    size = sum(reference)
-    shares = F.array(*(F.lit(x / size) for x in reference))
+def shares(counts: Column) -> Column:
+    """A histogram's counts as shares of their sum; null if that is zero."""
+    total = _total(counts, "bigint")
+    return F.when(total > 0, _let(total, lambda n: F.transform(counts, lambda c: c / n)))
 
-    def part(p: Column, q: Column) -> Column:
-        term = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
-        return (term(p) + term(q)) / 2
 
-    total = _total(counts, "bigint")
-    split = _let(total, lambda n: _total(F.zip_with(counts, shares, lambda c, q: _let(c / n, lambda p: part(p, q))), "double"))
-    return F.when(total > 0, F.sqrt(F.greatest(split, F.lit(0.0))))
+def _surprise(numbers: Column) -> Column:
+    """Sum of ``x * log2(x)``, where 0 counts nothing."""
+    return _total(F.transform(F.filter(numbers, lambda x: x > 0), lambda x: x * F.log2(x)), "double")
+
+
+def distance(histogram: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon distance (base 2, from 0 to 1) of a histogram's shares from a reference's counts; null for null.
+
+    As both sum to one, it follows from the logarithms of ``p``, ``q`` and ``p + q`` alone.
+    """
+    known = [x / sum(reference) for x in reference]
+    own = sum(x * math.log2(x) for x in known if x)
+    both = _surprise(F.zip_with(histogram, F.array(*map(F.lit, known)), lambda p, q: p + q))
+    return F.sqrt(F.greatest(1 + (_surprise(histogram) + own - both) / 2, F.lit(0.0)))
+
+
+def _references(good: DataFrame, common: int) -> list[tuple[list[int], list[int]]]:
+    """Both histograms of each language, summed over ``good``; one small row for each language reaches the driver."""
+    classes = len(CHARACTER_CLASSES) + 1
+    sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, n in (("classes", classes), ("common", common + 1)) for i in range(n)]
+    rows = good.where("lang is not null").groupBy("lang").agg(*sums).sort("lang").collect()
+    return [(list(r[1 : classes + 1]), list(r[classes + 1 :])) for r in rows]
+
+
+def _compared(counts: DataFrame, references: list[tuple[list[int], list[int]]], max_class: float, max_word: float, min_chars: int, min_words: int) -> DataFrame:
+    """``counts`` with the distances from the nearest reference and the verdict ``kept``."""
+    near = [
+        F.struct(
+            F.when(_total(F.col("classes"), "bigint") >= min_chars, distance(F.col("class_shares"), classes)).alias("class_distance"),
+            F.when(F.col("n_words") >= min_words, distance(F.col("word_shares"), words)).alias("word_distance"),
+        )
+        for classes, words in references
+    ]
+    nothing = F.struct(F.lit(None).cast("double").alias("class_distance"), F.lit(None).cast("double").alias("word_distance"))
+    excess = lambda x: F.greatest(F.coalesce(x["class_distance"] / max_class, F.lit(0.0)), F.coalesce(x["word_distance"] / max_word, F.lit(0.0)))
+    ranked = F.transform(F.array(*near, *([] if near else [nothing])), lambda x: F.struct(excess(x).alias("excess"), x["class_distance"].alias("class_distance"), x["word_distance"].alias("word_distance")))
+    # A generator, unlike a column, is computed once however many of its fields are used.
+    return counts.select("*", F.inline(F.array(F.array_min(ranked)))).withColumn("kept", ~F.col("base_failed") & (F.col("excess") <= 1))
 
 
 def judge(
@@ -108,8 +148,8 @@ def judge(
     lang_col: str = "lang",
     common_words: dict[str, str] = COMMON_WORDS,
     max_class_distance: float = 0.2,
-    max_word_distance: float = 0.4,
-    min_chars: int = 100,
+    max_word_distance: float = 0.27,
+    min_chars: int = 200,
     min_words: int = 100,
 ) -> DataFrame:
     """Judge every document by plain rules and by its distance from the languages of the corpus.
@@ -118,27 +158,19 @@ def judge(
     to an earlier one) and ``n_repeat_words``; ``base_failed`` (under 20 words, or over 30 % of them in
     repeated runs of eight); ``class_distance`` and ``word_distance`` from the language nearest in both; ``kept``.
 
-    References come from all documents with a language that pass the plain rules. Texts with
+    References come from all documents with a language that pass the plain rules, and then once
+    more from those of them that the first references keep. Texts with
     fewer than ``min_chars`` characters or ``min_words`` words are not compared in the respective
     histogram, nor is any if no document gives a reference. A null text counts as empty and fails.
     """
     common = sorted({w for line in common_words.values() for w in line.split()})
     counts = measured(docs, id_col, text_col, lang_col, common)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    counts = stored(counts.withColumn("base_failed", failed), "text-counts")
-    sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, n in (("classes", len(CHARACTER_CLASSES) + 1), ("common", len(common) + 1)) for i in range(n)]
-    references = counts.where("lang is not null and not base_failed").groupBy("lang").agg(*sums).sort("lang").collect()
-    near = [
-        F.struct(
-            F.when(_total(F.col("classes"), "bigint") >= min_chars, distance(F.col("classes"), r[1 : len(CHARACTER_CLASSES) + 2])).alias("class_distance"),
-            F.when(F.col("n_words") >= min_words, distance(F.col("common"), r[len(CHARACTER_CLASSES) + 2 :])).alias("word_distance"),
-        )
-        for r in references
-    ]
-    nothing = F.struct(F.lit(None).cast("double").alias("class_distance"), F.lit(None).cast("double").alias("word_distance"))
-    excess = lambda x: F.greatest(F.coalesce(x["class_distance"] / max_class_distance, F.lit(0.0)), F.coalesce(x["word_distance"] / max_word_distance, F.lit(0.0)))
-    ranked = F.transform(F.array(*near, *([] if near else [nothing])), lambda x: F.struct(excess(x).alias("excess"), x["class_distance"].alias("class_distance"), x["word_distance"].alias("word_distance")))
-    return counts.withColumn("nearest", F.array_min(ranked)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "nearest.class_distance", "nearest.word_distance", (~F.col("base_failed") & (F.col("nearest.excess") <= 1)).alias("kept"),
+    counts = counts.withColumns({"base_failed": failed, "class_shares": shares(F.col("classes")), "word_shares": shares(F.col("common"))})
+    counts = stored(counts, "text-counts")
+    judged = counts.withColumn("kept", ~F.col("base_failed"))
+    for _ in range(2):
+        judged = _compared(counts, _references(judged.where("kept"), len(common)), max_class_distance, max_word_distance, min_chars, min_words)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"
     )
