@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, fingerprint, language, packing, quality, rules, simhash, tokenfiles
+from grouse.llm import bytebpe, fingerprint, language, mixing, packing, quality, rules, simhash, tokenfiles
 from grouse.llm.common import id_remainder
 from grouse.session import read_table, work_path
 
@@ -75,3 +75,10 @@ def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain counts of every document and whether its make-up is that of a language of the corpus."""
     return rules.judge(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model of four fifths of them; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held", F.coalesce(id_remainder(F.col("doc_id"), 5) == 1, F.lit(False)))
+    return mixing.score(docs, "held")
