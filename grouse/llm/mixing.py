@@ -34,7 +34,7 @@ from grouse.llm.buffers import IS_BLANK, LOWER, slices
 from grouse.llm.common import stored
 
 #: Bytes that the contexts look back in the word; the last one sees all of it.
-ORDERS = (0, 1, 2, 3, 5, 255)
+ORDERS = (1, 2, 3, 5, 255)
 GATES, STEPS = 16, 33
 #: Each table has ``2 ** TABLE_BITS`` places for each of the two values of a bit.
 TABLE_BITS = 20
@@ -89,57 +89,64 @@ def coded(words: pa.Array) -> Iterator[Bits]:
         mixed = (hashes ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0xC2B2AE35)
         places = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(32 - TABLE_BITS)
         gate = np.minimum(at, 7) * 2 + (k > 2)
-        yield Bits(word, places, gate, (data >> np.uint32(7 - k)) & np.uint32(1))
+        yield Bits(word, places, gate, ((data >> np.uint32(7 - k)) & np.uint32(1)).astype(np.intp))
 
 
-def counted(words: pa.Array) -> np.ndarray:
-    """Tables of how often each bit followed each context, for words that each count once."""
-    tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
+def count(words: pa.Array, tables: np.ndarray) -> None:
+    """Add to ``tables`` how often each bit followed each context; every word counts once."""
     for bits in coded(words):
         for table, places in zip(tables, bits.places):
-            np.add.at(table, places * np.uint32(2) + bits.bit, np.uint32(1))
-    return tables
+            np.add.at(table, places.astype(np.intp) * 2 + bits.bit, np.uint32(1))
+
+
+def expected(tables: np.ndarray, own: bool) -> np.ndarray:
+    """Chance of a one after each context, in the logistic domain, for each place of the tables.
+
+    ``own`` gives two numbers for a place: what the counts say without one zero, and without one one.
+    """
+    zeros, ones = tables.reshape(len(tables), -1, 2).astype(np.float32).transpose(2, 0, 1)
+    if not own:
+        return np.log((ones + 0.4) / (zeros + 0.4))
+    pair = [np.log((ones + 0.4) / (np.maximum(zeros, 1) - 0.6)), np.log((np.maximum(ones, 1) - 0.6) / (zeros + 0.4))]
+    return np.stack(pair, axis=2).reshape(len(tables), -1)
 
 
 @dataclass
 class Mixer:
     """Weights of the contexts for each gate, and what happened after each mixed prediction."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, len(ORDERS)), 0.3, np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.full((len(ORDERS), GATES), 0.3, np.float32))
     outcomes: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS, 2)))
 
-    def _predicted(self, tables: np.ndarray, bits: Bits, own: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Each context's chance of a one in the logistic domain, and the mix. ``own``: the bits are in the tables."""
-        inputs = np.empty(bits.places.shape, np.float32)
-        for row, table, places in zip(inputs, tables, bits.places):
-            pair = table.reshape(-1, 2)[places].astype(np.float32)
-            if own:
-                pair[np.arange(len(pair)), bits.bit] -= 1
-            row[:] = np.log((pair[:, 1] + 0.4) / (pair[:, 0] + 0.4))
-        return inputs, np.clip(np.einsum("on,no->n", inputs, self.weights[bits.gate]), -12, 12)
-
-    def learn(self, tables: np.ndarray, words: pa.Array, rate: float = 0.02) -> None:
+    def _mixed(self, inputs: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+        return np.clip(sum(x * w.take(gate) for x, w in zip(inputs, self.weights)), -12, 12)
+
+    def learn(self, without: np.ndarray, words: pa.Array, rate: float = 0.02, step: int = 8192) -> None:
+        """Predict every bit from ``expected(tables, own=True)`` and move the weights by the errors."""
         for bits in coded(words):
-            for part in np.array_split(np.arange(len(bits.bit)), len(bits.bit) // 4096 + 1):
-                one = Bits(bits.word[part], bits.places[:, part], bits.gate[part], bits.bit[part])
-                inputs, mix = self._predicted(tables, one, own=True)
-                error = one.bit - _squash(mix)
-                seen = np.maximum(np.bincount(one.gate, minlength=GATES), 1)
-                for k, row in enumerate(inputs):
-                    self.weights[:, k] += rate * np.bincount(one.gate, error * row, GATES) / seen
-                np.add.at(self.outcomes, (one.gate, np.rint((mix + 12) * (STEPS - 1) / 24).astype(int), one.bit), 1)
-
-    def bits(self, tables: np.ndarray, words: pa.Array) -> np.ndarray:
-        """Bits that each word takes, its end included."""
+            inputs = [table.take(places.astype(np.intp) * 2 + bits.bit) for table, places in zip(without, bits.places)]
+            for first in range(0, len(bits.bit), step):
+                part = slice(first, first + step)
+                gate, rows = bits.gate[part], [x[part] for x in inputs]
+                mix = self._mixed(rows, gate)
+                error = bits.bit[part] - _squash(mix)
+                seen = np.maximum(np.bincount(gate, minlength=GATES), 1)
+                for weight, row in zip(self.weights, rows):
+                    weight += rate * np.bincount(gate, error * row, GATES) / seen
+                cell = (gate * STEPS + np.rint((mix + 12) * (STEPS - 1) / 24).astype(np.intp)) * 2 + bits.bit[part]
+                self.outcomes += np.bincount(cell, minlength=self.outcomes.size).reshape(self.outcomes.shape)
+
+    def bits(self, chances: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Bits that each word takes, its end included, by ``expected(tables, own=False)``."""
         centre = _squash(np.linspace(-12, 12, STEPS))[None, :]
-        refined = (self.outcomes[:, :, 1] + 20 * centre) / (self.outcomes.sum(axis=2) + 20)
+        refined = ((self.outcomes[:, :, 1] + 20 * centre) / (self.outcomes.sum(axis=2) + 20)).reshape(-1)
         total = np.zeros(len(words))
         for bits in coded(words):
-            mix = self._predicted(tables, bits, own=False)[1]
-            spot = (mix + 12) * (STEPS - 1) / 24
-            low = np.minimum(spot.astype(int), STEPS - 2)
-            share = spot - low
-            chance = ((1 - share) * refined[bits.gate, low] + share * refined[bits.gate, low + 1] + _squash(mix)) / 2
+            mix = self._mixed([table.take(places.astype(np.intp)) for table, places in zip(chances, bits.places)], bits.gate)
+            spot = (mix + 12) * ((STEPS - 1) / 24)
+            low = np.minimum(spot.astype(np.intp), STEPS - 2)
+            share, cell = spot - low, bits.gate * STEPS + low
+            chance = ((1 - share) * refined.take(cell) + share * refined.take(cell + 1) + _squash(mix)) / 2
             total -= np.bincount(bits.word, np.log2(np.where(bits.bit == 1, chance, 1 - chance)), len(total))
         return total
 
@@ -206,7 +213,7 @@ def _learn_bits(known: DataFrame) -> tuple[np.ndarray, Mixer]:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
         for batch in batches:
-            tables += counted(batch.column(0))
+            count(batch.column(0), tables)
         pieces = tables.reshape(-1, 1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces))), pa.array([p.tobytes() for p in pieces], pa.binary())], names=["piece", "counts"])
 
@@ -226,9 +233,9 @@ def _learn_bits(known: DataFrame) -> tuple[np.ndarray, Mixer]:
     shared = spark.sparkContext.broadcast(tables)
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n = Mixer(), 0
+        mixer, n, without = Mixer(), 0, expected(shared.value, own=True)
         for batch in batches:
-            mixer.learn(shared.value, batch.column(0))
+            mixer.learn(without, batch.column(0))
             n += len(batch)
         if n:
             yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([mixer.weights.tobytes()]), pa.array([mixer.outcomes.tobytes()])], names=["n", "weights", "outcomes"])
@@ -237,7 +244,7 @@ def _learn_bits(known: DataFrame) -> tuple[np.ndarray, Mixer]:
     learnt = known.mapInArrow(mix, "n bigint, weights binary, outcomes binary").collect()
     if learnt:
         sizes = np.array([r["n"] for r in learnt], float)
-        weights = np.stack([np.frombuffer(r["weights"], np.float32).reshape(GATES, -1) for r in learnt])
+        weights = np.stack([np.frombuffer(r["weights"], np.float32).reshape(len(ORDERS), -1) for r in learnt])
         mixer.weights = np.average(weights, axis=0, weights=sizes).astype(np.float32)
         mixer.outcomes = sum(np.frombuffer(r["outcomes"]).reshape(GATES, STEPS, 2) for r in learnt)
     shared.unpersist()
@@ -270,7 +277,7 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
     sizes = np.array(counts.agg(*of(F.col("c")), *(x for k in range(len(languages)) for x in of(F.col("by")[k]))).first()).reshape(-1, 4).tolist()
     total, kinds = sizes[0][:2]
     tables, mixer = _learn_bits(counts.where("c > 0"))
-    model = spark.sparkContext.broadcast((tables, mixer))
+    model = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
 
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
