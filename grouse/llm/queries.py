@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, fingerprint, language, mixing, packing, quality, rules, simhash, tokenfiles
+from grouse.llm import bytebpe, fingerprint, language, mixing, packing, pages, quality, rules, simhash, tokenfiles
 from grouse.llm.common import id_remainder
 from grouse.session import read_table, work_path
 
@@ -82,3 +82,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     docs = docs.withColumn("held", F.coalesce(id_remainder(F.col("doc_id"), 5) == 1, F.lit(False)))
     return mixing.score(docs, "held")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return pages.extract(read_table(spark, data_dir, "pages"))
