@@ -38,9 +38,9 @@ ORDERS = (1, 2, 3, 5, 255)
 GATES, STEPS = 16, 33
 #: Each table has ``2 ** TABLE_BITS`` places for each of the two values of a bit.
 TABLE_BITS = 20
-#: Tasks that fill tables of their own, which are then added.
-LEARNERS = 12
-BLOCK_BYTES = 16_000_000
+#: Tasks fill tables of their own, which are then added: one for so many words, and a few at least.
+LEARNER_WORDS, LEARNERS = 500_000, 4
+BLOCK_BYTES = 32_000_000
 #: Byte that ends a word, and the token that ends a text.
 WORD_END, TEXT_END = 32, b"\n"
 LN10 = float(np.log(10))
@@ -206,8 +206,8 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
     return docs.select(id_col, text_col, held_col, F.col(lang_col).cast("string")).mapInArrow(run, schema)
 
 
-def _learn_bits(known: DataFrame) -> tuple[np.ndarray, Mixer]:
-    """Tables and mixer from all of ``known(word)``. What reaches the driver has the tables' fixed size."""
+def _learn_bits(known: DataFrame, size: int) -> tuple[np.ndarray, Mixer]:
+    """Tables and mixer from all ``size`` words of ``known(word)``. What reaches the driver has the tables' fixed size."""
     spark = known.sparkSession
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +225,7 @@ def _learn_bits(known: DataFrame) -> tuple[np.ndarray, Mixer]:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], names=["piece", "counts"])
 
     schema = "piece bigint, counts binary"
-    known = known.select("word").coalesce(LEARNERS)
+    known = known.select("word").coalesce(max(LEARNERS, size // LEARNER_WORDS))
     pieces = known.mapInArrow(fill, schema).groupBy("piece").applyInArrow(add, schema).collect()
     tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
     for r in pieces:
@@ -276,7 +276,7 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
     of = lambda n: [F.coalesce(F.sum(n), F.lit(0)), F.count(F.when(n > 0, 1)), F.count(F.when(n == 1, 1)), F.count(F.when(n == 2, 1))]
     sizes = np.array(counts.agg(*of(F.col("c")), *(x for k in range(len(languages)) for x in of(F.col("by")[k]))).first()).reshape(-1, 4).tolist()
     total, kinds = sizes[0][:2]
-    tables, mixer = _learn_bits(counts.where("c > 0"))
+    tables, mixer = _learn_bits(counts.where("c > 0"), kinds)
     model = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
 
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,11 +292,11 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
                     found.append(np.logaddexp(counted * LN10, rest * LN10) / LN10)
             best = np.stack(found[1:] or found, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], pa.array(best.reshape(-1)))],
+                [batch.column(0), batch.column(2), pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], pa.array(best.astype(np.float32).reshape(-1)))],
                 names=["word", "c", "chance"],
             )
 
-    scored = stored(counts.select("word", "by", "c").mapInArrow(chances, "word binary, c bigint, chance array<double>"), "word-chances")
+    scored = counts.select("word", "by", "c").mapInArrow(chances, "word binary, c bigint, chance array<float>")
     # A text may be like the whole corpus or like one language, by their shares of its tokens.
     weights = np.array([0.1] + [0.9 * n / max(sum(x[0] for x in sizes[1:]), 1) for n, *_ in sizes[1:] if n])
     found = seen.select("block", "place", "word").join(scored, "word").select("block", "place", "c", "chance")
@@ -304,7 +304,7 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
     def summed(_: tuple[pa.Scalar, ...], words: pa.Table, rows: pa.Table) -> pa.Table:
         order = np.argsort(words["place"].to_numpy())
         c = words["c"].to_numpy()[order]
-        chance = words["chance"].combine_chunks().flatten().to_numpy().reshape(len(c), -1)[order].T
+        chance = words["chance"].combine_chunks().flatten().to_numpy().reshape(len(c), -1)[order].T.astype(float)
         base = np.log10((c + 0.5) / (total + 0.5 * (kinds + 1)))
         row = rows.slice(0, 1)
         tokens = np.frombuffer(row["tokens"][0].as_buffer(), "<u4")
