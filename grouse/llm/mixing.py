@@ -40,7 +40,7 @@ GATES, STEPS = 16, 33
 TABLE_BITS = 20
 #: Tasks fill tables of their own, which are then added: one for so many words, and a few at least.
 LEARNER_WORDS, LEARNERS = 500_000, 4
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 #: Byte that ends a word, and the token that ends a text.
 WORD_END, TEXT_END = 32, b"\n"
 LN10 = float(np.log(10))
@@ -169,11 +169,11 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
                 inside = np.zeros(len(data) + 1, bool)
                 inside[edges] = True
                 turn = solid[1:] != solid[:-1]
-                begins = np.flatnonzero(solid[1:] & (turn | inside)[: len(solid) - 1])
-                stops = np.flatnonzero(solid[:-1] & (turn | inside)[: len(solid) - 1])
-                offsets = np.append(np.stack([begins, stops], axis=1).reshape(-1), len(data))
-                runs = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                own = runs.take(pa.array(np.arange(0, len(runs), 2))).dictionary_encode() if len(begins) else pa.array([], pa.large_binary()).dictionary_encode()
+                begins = np.flatnonzero(solid[1:] & (turn | inside)[: len(solid) - 1]).astype(np.int32)
+                stops = np.flatnonzero(solid[:-1] & (turn | inside)[: len(solid) - 1]).astype(np.int32)
+                offsets = np.append(np.stack([begins, stops], axis=1).reshape(-1), len(data)).astype(np.int32)
+                runs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                own = runs.take(pa.array(np.arange(0, len(runs), 2, dtype=np.int32))).dictionary_encode()
                 ends = np.searchsorted(begins, edges[1:]) + np.arange(1, len(edges))
                 tokens = np.zeros(len(begins) + len(edges) - 1, "<u4")
                 inner = np.ones(len(tokens), bool)
@@ -182,7 +182,7 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
                 held = batch.column(2).slice(at, len(edges) - 1)
                 place = pc.fill_null(pc.index_in(batch.column(3).slice(at, len(held)), pa.array(languages, pa.string())), classes - 1).to_numpy()
                 kept = np.where(held.to_numpy(zero_copy_only=False), classes, place)
-                words = pa.concat_arrays([pa.array([TEXT_END], pa.large_binary()), own.dictionary]).cast(pa.binary())
+                words = pa.concat_arrays([pa.array([TEXT_END], pa.binary()), own.dictionary])
                 cell = tokens * np.int64(classes + 1) + np.repeat(kept, np.diff(ends, prepend=0))
                 trained = np.bincount(cell, minlength=len(words) * (classes + 1)).reshape(-1, classes + 1)[:, :classes]
                 yield pa.RecordBatch.from_arrays(
@@ -256,6 +256,23 @@ def _discount(ones: int, twos: int) -> float:
     return min(0.95, max(0.1, ones / (ones + 2 * twos))) if ones else 0.1
 
 
+def word_chances(by: np.ndarray, bits: np.ndarray, sizes: list[list[int]]) -> list[np.ndarray]:
+    """Log10 chance of each word in the whole corpus and in each language that has any.
+
+    ``by`` are the words' counts, a row for each language; ``sizes`` are the tokens, the distinct
+    words, and those seen once and twice, of the corpus and of each language. Without a
+    corpus the spelling alone counts.
+    """
+    spelling, found = -bits / np.log2(10), []
+    for own, (n, v, ones, twos) in zip([by.sum(axis=0), *by], sizes):
+        if n:
+            d = _discount(ones, twos)
+            rest = np.log10(d * v / n) + (found[0] if found else spelling)
+            counted = np.where(own > 0, np.log(np.maximum(own - d, 1e-300) / n), -np.inf)
+            found.append(np.logaddexp(counted, rest * LN10) / LN10)
+    return found or [spelling]
+
+
 def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_languages: int = 16) -> DataFrame:
     """Score every text by a model of those for which ``held_col`` is false.
 
@@ -279,46 +296,35 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
     tables, mixer = _learn_bits(counts.where("c > 0"), kinds)
     model = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
 
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by = batch.column(1).flatten().to_numpy().reshape(len(batch), -1).T
-            # Logarithms of what is left for words without a count, which may be below the least float.
-            found = [-model.value[1].bits(model.value[0], batch.column(0)) * np.log10(2)]
-            for own, (n, v, ones, twos) in zip([by.sum(axis=0), *by], sizes):
-                if n:
-                    d = _discount(ones, twos)
-                    rest = np.log10(d * v / n) + found[0 if len(found) == 1 else 1]
-                    counted = np.where(own > 0, np.log10(np.maximum(own - d, 1e-300) / n), -np.inf)
-                    found.append(np.logaddexp(counted * LN10, rest * LN10) / LN10)
-            best = np.stack(found[1:] or found, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], pa.array(best.astype(np.float32).reshape(-1)))],
-                names=["word", "c", "chance"],
-            )
-
-    scored = counts.select("word", "by", "c").mapInArrow(chances, "word binary, c bigint, chance array<float>")
+            bits = model.value[1].bits(model.value[0], batch.column(0)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits)], names=["word", "by", "bits"])
+
+    scored = counts.select("word", "by").mapInArrow(spelled, "word binary, by array<bigint>, bits float")
     # A text may be like the whole corpus or like one language, by their shares of its tokens.
     weights = np.array([0.1] + [0.9 * n / max(sum(x[0] for x in sizes[1:]), 1) for n, *_ in sizes[1:] if n])
-    found = seen.select("block", "place", "word").join(scored, "word").select("block", "place", "c", "chance")
+    found = seen.select("block", "place", "word").join(scored, "word").select("block", "place", "by", "bits")
 
     def summed(_: tuple[pa.Scalar, ...], words: pa.Table, rows: pa.Table) -> pa.Table:
         order = np.argsort(words["place"].to_numpy())
-        c = words["c"].to_numpy()[order]
-        chance = words["chance"].combine_chunks().flatten().to_numpy().reshape(len(c), -1)[order].T.astype(float)
+        by = words["by"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order].T
+        c = by.sum(axis=0)
+        chance = word_chances(by, words["bits"].to_numpy()[order].astype(float), sizes)
         base = np.log10((c + 0.5) / (total + 0.5 * (kinds + 1)))
         row = rows.slice(0, 1)
         tokens = np.frombuffer(row["tokens"][0].as_buffer(), "<u4")
-        names, held, ends, sizes = (row[k].chunk(0).flatten() for k in ("doc_ids", "held_out", "ends", "sizes"))
+        names, held, ends, lengths = (row[k].chunk(0).flatten() for k in ("doc_ids", "held_out", "ends", "sizes"))
         edges = np.concatenate([[0], ends.to_numpy()])
         n = np.diff(edges)
         of = lambda values: np.add.reduceat(values[tokens], edges[:-1])
         each = np.stack([of(x) for x in chance]) * LN10 + np.log(weights / weights.sum())[:, None]
         model_score = np.logaddexp.reduce(each, axis=0) / LN10
-        per_byte = -model_score * LN10 / np.log(2) / (sizes.to_numpy() + 1)
+        per_byte = -model_score * LN10 / np.log(2) / (lengths.to_numpy() + 1)
         columns = [names, held, n, of((c > 0).astype(np.int64)), np.full(len(n), total, np.int64), of(base), model_score, per_byte]
         return pa.table(dict(zip(fields, map(pa.array, columns))))
 
     fields = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     schema = f"doc_id {dict(docs.dtypes)[id_col]}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double"
-    lengths = texts.select(F.col("block").alias("of_block"), "doc_ids", "held_out", "ends", "sizes", "tokens")
-    return found.groupBy("block").cogroup(lengths.groupBy("of_block")).applyInArrow(summed, schema)
+    ordered = texts.select(F.col("block").alias("of_block"), "doc_ids", "held_out", "ends", "sizes", "tokens")
+    return found.groupBy("block").cogroup(ordered.groupBy("of_block")).applyInArrow(summed, schema)
