@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, as $ also matches before a final line break or carriage return.
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Words, NaN, inf and commas do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A non-negative integer, optionally with a plus sign.
-INDEX_PATTERN = r"^\+?[0-9]+$"
+INDEX_PATTERN = r"^\+?[0-9]+\z"
 # Runs of spaces or tabs separate fields.
 FIELD_SEPARATOR = r"[ \t]+"
 # A whole line of an integer id followed by decimal numbers (possessive, so
 # a bad token fails in linear time).
 NUMBER_LINE_PATTERN = (
-    r"^\+?[0-9]++(?:[ \t]++[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)*+$"
+    r"^\+?[0-9]++(?:[ \t]++[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)*+\z"
 )
 
 _INF = float("inf")
@@ -28,7 +29,7 @@ _INF = float("inf")
 def strip_blanks(col: Column, carriage_returns: bool = True) -> Column:
     """Remove leading and trailing spaces and tabs (and carriage returns)."""
     chars = r"[ \t\r]" if carriage_returns else r"[ \t]"
-    return F.regexp_replace(col, rf"^{chars}+|{chars}+$", "")
+    return F.regexp_replace(col, rf"^{chars}+|{chars}+\z", "")
 
 
 def split_fields(col: Column) -> Column:

@@ -23,6 +23,7 @@ from grouse.functions.shrink import RANK_TOLERANCE, shrink_eigen
 from grouse.operators.algebra import dot
 from grouse.operators.blocks import BlockMatrix
 from grouse.plans.summary import group_kernels
+from grouse.session import checkpoint_dir
 
 _WEIGHTS_SCHEMA = "group_id long, w array<double>, nu double"
 
@@ -53,11 +54,10 @@ def _ridge_weights(shared: list[float], nu: float):
     v = np.asarray(shared, dtype=float)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = _kernel_matrix(pdf)
-        s, u = np.linalg.eigh(k + nu * np.eye(k.shape[0]))
-        top = max(float(np.max(np.abs(s))), np.finfo(float).tiny)
-        keep = np.abs(s) > RANK_TOLERANCE * top * k.shape[0]
-        w = u @ np.where(keep, (u.T @ v) / np.where(keep, s, 1.0), 0.0)
+        # The columns have no part in the kernel's null space, which a small ridge must not blow up.
+        s, u = np.linalg.eigh(_kernel_matrix(pdf))
+        keep = s > RANK_TOLERANCE * max(float(np.max(np.abs(s))), np.finfo(float).tiny) * len(s)
+        w = u @ np.where(keep, (u.T @ v) / np.where(keep, s + nu, 1.0), 0.0)
         return pd.DataFrame({"group_id": [int(pdf["group_id"].iloc[0])], "w": [w.tolist()], "nu": [float(nu)]})
 
     return solve
@@ -98,7 +98,9 @@ def group_screen(correlations: DataFrame, mu: float) -> DataFrame:
     ``kept`` when the score exceeds ``mu``; ``is_max`` marks the largest score,
     which is ``lambda_max``.
     """
-    scores = correlations.groupBy("group_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("score"))
+    checkpoint_dir(correlations.sparkSession)
+    # Summed once: another order of summation could give a largest score that no group has.
+    scores = correlations.groupBy("group_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("score")).checkpoint()
     top = scores.agg(F.max("score")).first()[0]
     return scores.select(
         "group_id",

@@ -7,7 +7,6 @@ can run from a table folder alone: ``N = 3`` groups, the program's default.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,11 +134,10 @@ def vector_subtract(spark: SparkSession, data_dir: str, num_groups: int = DEFAUL
 
 
 def group_norm_sum(
-    spark: SparkSession, data_dir: str, num_groups: int = DEFAULT_GROUPS, powers: tuple[int, ...] = (1, 2)
+    spark: SparkSession, data_dir: str, num_groups: int = DEFAULT_GROUPS, power: int = 1
 ) -> DataFrame:
-    """``sum_g ||x_g||^power`` of ``X(N)``, one row per power."""
-    x = align_vector_to_groups(spark, data_dir, num_groups).cache()
-    return reduce(DataFrame.unionByName, [algebra.group_norm_sum(x, p) for p in powers])
+    """``sum_g ||x_g||^power`` of ``X(N)``, in one row."""
+    return algebra.group_norm_sum(align_vector_to_groups(spark, data_dir, num_groups), power)
 
 
 def frobenius_norm(spark: SparkSession, data_dir: str, num_groups: int = DEFAULT_GROUPS) -> DataFrame:

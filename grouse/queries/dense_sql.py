@@ -117,9 +117,7 @@ SELECT v.group_id, v.i, v.value - w.value AS value FROM padded v JOIN xvec w ON
 GROUP_NORM_SUM_SQL = DENSE_BLOCKS_SQL + """, norms AS (
   SELECT group_id, sqrt(sum(value * value)) AS norm FROM xvec GROUP BY group_id
 )
-SELECT CAST(1 AS INTEGER) AS power, coalesce(sum(norm), 0.0) AS value FROM norms
-UNION ALL
-SELECT CAST(2 AS INTEGER) AS power, coalesce(sum(norm * norm), 0.0) AS value FROM norms"""
+SELECT CAST(1 AS INTEGER) AS power, coalesce(sum(norm), 0.0) AS value FROM norms"""
 
 FROBENIUS_NORM_SQL = DENSE_BLOCKS_SQL + "SELECT sqrt(coalesce(sum(value * value), 0.0)) AS value FROM xvec"
 

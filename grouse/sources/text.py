@@ -74,7 +74,7 @@ def parse_matrix_lines(lines: DataFrame, observations: int = DENSE_OBSERVATIONS)
     The whole line is checked by one regular expression and the values are
     cast as one array, so parsing stays in generated code.
     """
-    body = strip_blanks(F.regexp_replace(F.col("line"), "\r$", ""), carriage_returns=False)
+    body = strip_blanks(F.regexp_replace(F.col("line"), r"\r\z", ""), carriage_returns=False)
     parsed = (
         lines.select("line_id", body.alias("body"))
         .where(F.col("body") != "")
