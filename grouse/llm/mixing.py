@@ -15,12 +15,18 @@ words. Each language refines that in turn by its own counts, and a text is score
 mixture of all languages, which its own words weigh as it goes on. The counts are those of the whole corpus and stay in Spark tables, joined to the
 words by shuffles; only the bit tables, whose size has a bound, are broadcast.
 
-As contexts begin with the word, every distinct word is scored once, however often it occurs.
+These contexts begin with the word, so every distinct word is spelled once, however often it occurs.
+
+Which word comes next also depends on the words before it. Words are dealt to classes by
+a hash, and for every word of the running text the bits of its class are mixed in the same way
+from three hashed contexts: the text's language, the word before, and the two words before.
+Then ``P(w | before) = P(class | before) P(w) / P(class)``, where the last two come from the
+word chances above. A text counts as the mixture of this and of its words in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -41,6 +47,12 @@ TABLE_BITS = 20
 #: Tasks fill tables of their own, which are then added: one for so many words, and a few at least.
 LEARNER_WORDS, LEARNERS = 500_000, 4
 BLOCK_BYTES = 16_000_000
+#: Bits of a word's class, and places of the tables for the words before, as for ``TABLE_BITS``.
+CLASS_BITS, ORDER_CONTEXTS, ORDER_TABLE_BITS = 12, 3, 21
+#: Blocks of text for each task that learns the order of words, and running words coded at a time.
+LEARNER_BLOCKS, RUN_WORDS = 8, 1 << 16
+#: Share of the mixture that counts a text's words in any order.
+ANY_ORDER = 0.1
 #: Byte that ends a word, and the token that ends a text.
 WORD_END, TEXT_END = 32, b"\n"
 LN10 = float(np.log(10))
@@ -52,11 +64,14 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Bits:
-    """The bits of some words: which word, the place in each context's table, the gate and the bit."""
+    """The bits of some words: which word, the place in each context's table, the gate and the bit.
+
+    Bits of running words have one bit for each of adjacent words, and the gate follows from the tables.
+    """
 
     word: np.ndarray
     places: np.ndarray
-    gate: np.ndarray
+    gate: np.ndarray | None
     bit: np.ndarray
 
 
@@ -92,9 +107,57 @@ def coded(words: pa.Array) -> Iterator[Bits]:
         yield Bits(word, places, gate, ((data >> np.uint32(7 - k)) & np.uint32(1)).astype(np.intp))
 
 
+def word_codes(words: pa.Array) -> np.ndarray:
+    """A hash of 32 bits for each word; its first ``CLASS_BITS`` are the word's class."""
+    words = words.cast(pa.large_binary())
+    edges = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8)
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    at = np.arange(len(data)) - np.repeat(edges[:-1], np.diff(edges))
+    step = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * step[at % 256], dtype=np.uint64)])
+    found = (total[edges[1:]] - total[edges[:-1]]) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((found ^ (found >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)).astype(np.uint32)
+
+
+def in_order(codes: np.ndarray, ends: np.ndarray, language: np.ndarray) -> Iterator[Bits]:
+    """All bits of the classes of running words, a run for each bit of some words.
+
+    ``codes`` are the texts' words and ends one after the other, ``ends`` where each text stops,
+    ``language`` a number for each text. No context reaches into the text before.
+    """
+    if not len(codes):
+        return
+    first = np.concatenate([[0], ends[:-1]])
+    stop = codes[-1]
+    one, two = np.roll(codes, 1), np.roll(codes, 2)
+    one[first] = two[first] = stop
+    two[np.minimum(first + 1, len(codes) - 1)] = stop
+    spoken = np.repeat(language.astype(np.uint32) + np.uint32(1), np.diff(ends, prepend=0))
+    contexts = np.stack([spoken * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + np.uint32(1), (two * np.uint32(0x2F0B4C47) ^ one) * np.uint32(0x165667B1) + np.uint32(2)])
+    for at in range(0, len(codes), RUN_WORDS):
+        word, seen = np.arange(at, min(at + RUN_WORDS, len(codes))), contexts[:, at : at + RUN_WORDS]
+        group = codes[at : at + RUN_WORDS] >> np.uint32(32 - CLASS_BITS)
+        for k in range(CLASS_BITS):
+            node = np.uint32(1 << k) | (group >> np.uint32(CLASS_BITS - k))
+            mixed = (seen ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0xC2B2AE35)
+            places = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(32 - ORDER_TABLE_BITS)
+            yield Bits(word, places, None, ((group >> np.uint32(CLASS_BITS - 1 - k)) & np.uint32(1)).astype(np.intp))
+
+
+def order_gate(inputs: list[np.ndarray]) -> np.ndarray:
+    """Gate by how much one and two words before say about a bit: nothing, something or a lot."""
+    one, two = ((np.abs(x) > 0.01).astype(np.intp) + (np.abs(x) > 2) for x in inputs[1:])
+    return one * 3 + two
+
+
 def count(words: pa.Array, tables: np.ndarray) -> None:
     """Add to ``tables`` how often each bit followed each context; every word counts once."""
-    for bits in coded(words):
+    count_bits(coded(words), tables)
+
+
+def count_bits(runs: Iterator[Bits], tables: np.ndarray) -> None:
+    for bits in runs:
         for table, places in zip(tables, bits.places):
             np.add.at(table, places.astype(np.intp) * 2 + bits.bit, np.uint32(1))
 
@@ -123,11 +186,15 @@ class Mixer:
 
     def learn(self, without: np.ndarray, words: pa.Array, rate: float = 0.02, step: int = 8192) -> None:
         """Predict every bit from ``expected(tables, own=True)`` and move the weights by the errors."""
-        for bits in coded(words):
+        self.learn_bits(without, coded(words), rate, step)
+
+    def learn_bits(self, without: np.ndarray, runs: Iterator[Bits], rate: float, step: int) -> None:
+        for bits in runs:
             inputs = [table.take(places.astype(np.intp) * 2 + bits.bit) for table, places in zip(without, bits.places)]
+            gates = order_gate(inputs) if bits.gate is None else bits.gate
             for first in range(0, len(bits.bit), step):
                 part = slice(first, first + step)
-                gate, rows = bits.gate[part], [x[part] for x in inputs]
+                gate, rows = gates[part], [x[part] for x in inputs]
                 mix = self._mixed(rows, gate)
                 error = bits.bit[part] - _squash(mix)
                 seen = np.maximum(np.bincount(gate, minlength=GATES), 1)
@@ -138,16 +205,26 @@ class Mixer:
 
     def bits(self, chances: np.ndarray, words: pa.Array) -> np.ndarray:
         """Bits that each word takes, its end included, by ``expected(tables, own=False)``."""
+        return self.cost(chances, coded(words), len(words))
+
+    def cost(self, chances: np.ndarray, runs: Iterator[Bits], n: int) -> np.ndarray:
+        """Bits that each of ``n`` words takes."""
         centre = _squash(np.linspace(-12, 12, STEPS))[None, :]
         refined = ((self.outcomes[:, :, 1] + 20 * centre) / (self.outcomes.sum(axis=2) + 20)).reshape(-1)
-        total = np.zeros(len(words))
-        for bits in coded(words):
-            mix = self._mixed([table.take(places.astype(np.intp)) for table, places in zip(chances, bits.places)], bits.gate)
+        total = np.zeros(n)
+        for bits in runs:
+            inputs = [table.take(places.astype(np.intp)) for table, places in zip(chances, bits.places)]
+            gate = order_gate(inputs) if bits.gate is None else bits.gate
+            mix = self._mixed(inputs, gate)
             spot = (mix + 12) * ((STEPS - 1) / 24)
             low = np.minimum(spot.astype(np.intp), STEPS - 2)
-            share, cell = spot - low, bits.gate * STEPS + low
+            share, cell = spot - low, gate * STEPS + low
             chance = ((1 - share) * refined.take(cell) + share * refined.take(cell + 1) + _squash(mix)) / 2
-            total -= np.bincount(bits.word, np.log2(np.where(bits.bit == 1, chance, 1 - chance)), len(total))
+            taken = np.log2(np.where(bits.bit == 1, chance, 1 - chance))
+            if bits.gate is None:
+                total[bits.word[0] : bits.word[-1] + 1] -= taken
+            else:
+                total -= np.bincount(bits.word, taken, len(total))
         return total
 
 
@@ -157,7 +234,8 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
     ``words`` are the row's distinct words, lower-cased in A-Z, with the text's end first;
     ``trained`` is how often each occurs in texts that are not held out, by language, those of
     no language of the list last; ``tokens`` are the
-    texts' words as little-endian 32-bit places in ``words``, ``ends`` where each text ends there.
+    texts' words as little-endian 32-bit places in ``words``, ``ends`` where each text ends there,
+    ``langs`` each text's place in the list of languages.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,28 +270,48 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
                         pa.ListArray.from_arrays([0, len(held)], held),
                         pa.ListArray.from_arrays([0, len(held)], pa.array(ends.astype(np.int64))),
                         pa.ListArray.from_arrays([0, len(held)], pa.array(np.diff(edges))),
+                        pa.ListArray.from_arrays([0, len(held)], pa.array(place.astype(np.int32))),
                         pa.array([tokens.tobytes()], pa.binary()),
                         pa.ListArray.from_arrays([0, len(words)], words),
                         pa.ListArray.from_arrays([0, len(words)], pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * classes, pa.array(trained.reshape(-1)))),
                     ],
-                    names=["block", "doc_ids", "held_out", "ends", "sizes", "tokens", "words", "trained"],
+                    names=["block", "doc_ids", "held_out", "ends", "sizes", "langs", "tokens", "words", "trained"],
                 )
                 number += 1
 
     classes = len(languages) + 1
     kind = dict(docs.dtypes)[id_col]
-    schema = f"block bigint, doc_ids array<{kind}>, held_out array<boolean>, ends array<bigint>, sizes array<bigint>, tokens binary, words array<binary>, trained array<array<bigint>>"
+    schema = f"block bigint, doc_ids array<{kind}>, held_out array<boolean>, ends array<bigint>, sizes array<bigint>, langs array<int>, tokens binary, words array<binary>, trained array<array<bigint>>"
     return docs.select(id_col, text_col, held_col, F.col(lang_col).cast("string")).mapInArrow(run, schema)
 
 
 def _learn_bits(known: DataFrame, size: int) -> tuple[np.ndarray, Mixer]:
-    """Tables and mixer from all ``size`` words of ``known(word)``. What reaches the driver has the tables' fixed size."""
+    """Tables and mixer from all ``size`` words of ``known(word)``."""
+    known = known.select("word").coalesce(max(LEARNERS, size // LEARNER_WORDS))
+    return _learn(known, len(ORDERS), TABLE_BITS, lambda batch: coded(batch.column(0)), rate=0.02, step=8192)
+
+
+def _learn_order(texts: DataFrame) -> tuple[np.ndarray, Mixer]:
+    """Tables and mixer from the running words of all texts that are not held out."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[Bits]:
+        for tokens, ends, held, langs, words in zip(*batch.columns):
+            size, kept = np.diff(ends.values.to_numpy(), prepend=0), ~held.values.to_numpy(zero_copy_only=False)
+            codes = word_codes(words.values)[np.frombuffer(tokens.as_buffer(), "<u4")[np.repeat(kept, size)]]
+            yield from in_order(codes, np.cumsum(size[kept]), langs.values.to_numpy()[kept])
+
+    rows = texts.select("tokens", "ends", "held_out", "langs", "words").coalesce(max(LEARNERS, texts.count() // LEARNER_BLOCKS))
+    return _learn(rows, ORDER_CONTEXTS, ORDER_TABLE_BITS, runs, rate=0.2, step=4096)
+
+
+def _learn(known: DataFrame, contexts: int, table_bits: int, runs: Callable[[pa.RecordBatch], Iterator[Bits]], rate: float, step: int) -> tuple[np.ndarray, Mixer]:
+    """Tables and mixer from the bits of all rows. What reaches the driver has the tables' fixed size."""
     spark = known.sparkSession
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
+        tables = np.zeros((contexts, 2 << table_bits), np.uint32)
         for batch in batches:
-            count(batch.column(0), tables)
+            count_bits(runs(batch), tables)
         pieces = tables.reshape(-1, 1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces))), pa.array([p.tobytes() for p in pieces], pa.binary())], names=["piece", "counts"])
 
@@ -225,26 +323,26 @@ def _learn_bits(known: DataFrame, size: int) -> tuple[np.ndarray, Mixer]:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], names=["piece", "counts"])
 
     schema = "piece bigint, counts binary"
-    known = known.select("word").coalesce(max(LEARNERS, size // LEARNER_WORDS))
     pieces = known.mapInArrow(fill, schema).groupBy("piece").applyInArrow(add, schema).collect()
-    tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
+    tables = np.zeros((contexts, 2 << table_bits), np.uint32)
     for r in pieces:
         tables.reshape(-1, 1 << 16)[r["piece"]] = np.frombuffer(r["counts"], np.uint32)
     shared = spark.sparkContext.broadcast(tables)
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n, without = Mixer(), 0, expected(shared.value, own=True)
+        mixer, n = Mixer(np.full((contexts, GATES), 0.3, np.float32)), 0
+        without = np.concatenate([expected(shared.value[k : k + 1], own=True) for k in range(contexts)])
         for batch in batches:
-            mixer.learn(without, batch.column(0))
+            mixer.learn_bits(without, runs(batch), rate, step)
             n += len(batch)
         if n:
             yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([mixer.weights.tobytes()]), pa.array([mixer.outcomes.tobytes()])], names=["n", "weights", "outcomes"])
 
-    mixer = Mixer()
+    mixer = Mixer(np.full((contexts, GATES), 0.3, np.float32))
     learnt = known.mapInArrow(mix, "n bigint, weights binary, outcomes binary").collect()
     if learnt:
         sizes = np.array([r["n"] for r in learnt], float)
-        weights = np.stack([np.frombuffer(r["weights"], np.float32).reshape(len(ORDERS), -1) for r in learnt])
+        weights = np.stack([np.frombuffer(r["weights"], np.float32).reshape(contexts, -1) for r in learnt])
         mixer.weights = np.average(weights, axis=0, weights=sizes).astype(np.float32)
         mixer.outcomes = sum(np.frombuffer(r["outcomes"]).reshape(GATES, STEPS, 2) for r in learnt)
     shared.unpersist()
@@ -273,6 +371,21 @@ def word_chances(by: np.ndarray, bits: np.ndarray, sizes: list[list[int]]) -> li
     return found or [spelling]
 
 
+def class_chances(by: np.ndarray, kinds: np.ndarray, spelled: np.ndarray, sizes: list[list[int]]) -> list[np.ndarray]:
+    """Log10 of the summed ``word_chances`` of all words of each class.
+
+    ``by`` and ``kinds`` are the counts of the class's words and how many words they are, in the whole
+    corpus and in each language; ``spelled`` is what the spelling gives the words that occur. All
+    other spellings are dealt to the classes evenly.
+    """
+    found = [spelled + max(0.0, 1 - spelled.sum()) / len(spelled)]
+    for own, words, (n, v, ones, twos) in zip(by, kinds, sizes):
+        if n:
+            d = _discount(ones, twos)
+            found.append((own - d * words) / n + d * v / n * found[min(1, len(found) - 1)])
+    return [np.log10(x) for x in found[1:]]
+
+
 def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_languages: int = 16) -> DataFrame:
     """Score every text by a model of those for which ``held_col`` is false.
 
@@ -295,22 +408,31 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
     total, kinds = sizes[0][:2]
     tables, mixer = _learn_bits(counts.where("c > 0"), kinds)
     model = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
+    tables, mixer = _learn_order(texts)
+    order = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = model.value[1].bits(model.value[0], batch.column(0)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits)], names=["word", "by", "bits"])
-
-    scored = counts.select("word", "by").mapInArrow(spelled, "word binary, by array<bigint>, bits float")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits), pa.array(word_codes(batch.column(0)).view(np.int32))], names=["word", "by", "bits", "code"])
+
+    scored = stored(counts.select("word", "by").mapInArrow(spelled, "word binary, by array<bigint>, bits float, code int"), "spelled-words")
+    every = F.aggregate("by", F.lit(0).cast("bigint"), lambda a, x: a + x)
+    of_class = [x for n in [every, *(F.col("by")[k] for k in range(len(languages) + 1))] for x in (F.sum(n), F.count(F.when(n > 0, 1)))]
+    in_class = np.zeros((1 << CLASS_BITS, 2 * len(languages) + 5))
+    for r in scored.groupBy(F.shiftrightunsigned("code", 32 - CLASS_BITS)).agg(F.sum(F.pow(F.lit(2.0), -F.col("bits"))), *of_class).collect():
+        in_class[r[0]] = r[1:]
+    of_classes = class_chances(in_class[:, 1::2].T, in_class[:, 2::2].T, in_class[:, 0], sizes)
+    spoken = np.array([k for k, (n, *_) in enumerate(sizes[1:]) if n])
     # A text may be like the whole corpus or like one language, by their shares of its tokens.
     weights = np.array([0.1] + [0.9 * n / max(sum(x[0] for x in sizes[1:]), 1) for n, *_ in sizes[1:] if n])
-    found = seen.select("block", "place", "word").join(scored, "word").select("block", "place", "by", "bits")
+    found = seen.select("block", "place", "word").join(scored, "word").select("block", "place", "by", "bits", "code")
 
     def summed(_: tuple[pa.Scalar, ...], words: pa.Table, rows: pa.Table) -> pa.Table:
-        order = np.argsort(words["place"].to_numpy())
-        by = words["by"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order].T
+        order_of = np.argsort(words["place"].to_numpy())
+        by = words["by"].combine_chunks().flatten().to_numpy().reshape(len(order_of), -1)[order_of].T
         c = by.sum(axis=0)
-        chance = word_chances(by, words["bits"].to_numpy()[order].astype(float), sizes)
+        chance = word_chances(by, words["bits"].to_numpy()[order_of].astype(float), sizes)
         base = np.log10((c + 0.5) / (total + 0.5 * (kinds + 1)))
         row = rows.slice(0, 1)
         tokens = np.frombuffer(row["tokens"][0].as_buffer(), "<u4")
@@ -320,6 +442,14 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
         of = lambda values: np.add.reduceat(values[tokens], edges[:-1])
         each = np.stack([of(x) for x in chance]) * LN10 + np.log(weights / weights.sum())[:, None]
         model_score = np.logaddexp.reduce(each, axis=0) / LN10
+        if total:
+            # The language whose words suit the text best is chosen once, at the price of its share.
+            best = each[1:].argmax(axis=0)
+            codes = words["code"].to_numpy()[order_of].view(np.uint32)
+            within = np.stack([x - y[codes >> np.uint32(32 - CLASS_BITS)] for x, y in zip(chance[1:], of_classes[1:])])
+            taken = order.value[1].cost(order.value[0], in_order(codes[tokens], edges[1:], spoken[best]), len(tokens))
+            running = np.add.reduceat(within[np.repeat(best, n), tokens] - taken * np.log10(2), edges[:-1]) + np.log10(weights[1:] / weights.sum())[best]
+            model_score = np.logaddexp((model_score + np.log10(ANY_ORDER)) * LN10, (running + np.log10(1 - ANY_ORDER)) * LN10) / LN10
         per_byte = -model_score * LN10 / np.log(2) / (lengths.to_numpy() + 1)
         columns = [names, held, n, of((c > 0).astype(np.int64)), np.full(len(n), total, np.int64), of(base), model_score, per_byte]
         return pa.table(dict(zip(fields, map(pa.array, columns))))

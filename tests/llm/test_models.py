@@ -102,6 +102,25 @@ def test_scores_against_plain_counts(spark):
     assert mixing.score(empty, "held").count() == 0
 
 
+def test_shuffled_words_score_lower(spark):
+    rng = random.Random(5)
+    after = {w: rng.sample(WORDS["en"].split(), 2) for w in WORDS["en"].split()}
+
+    def prose(n):
+        words = ["the"]
+        while len(words) < n:
+            words.append(rng.choice(after[words[-1]]))
+        return words
+
+    rows = [(i, " ".join(prose(60)), "en", False) for i in range(300)]
+    for i in range(300, 340, 2):
+        words = prose(60)
+        rows += [(i, " ".join(words), "en", True), (i + 1, " ".join(rng.sample(words, len(words))), "en", True)]
+    got = {r.doc_id: r for r in mixing.score(spark.createDataFrame(rows, "doc_id int, text string, lang string, held boolean"), "held").collect()}
+    assert all(abs(got[i].base_score - got[i + 1].base_score) < 1e-9 for i in range(300, 340, 2))
+    assert all(got[i].score > got[i + 1].score + 5 for i in range(300, 340, 2))
+
+
 def test_article_and_repeated_runs(spark):
     notice = "this site would like to store small files on your device"
     html = [
