@@ -1,12 +1,11 @@
 """Main text of web pages.
 
 Markup says which text is never part of an article (menus, footers, adverts, forms,
-comments, ...) and, on many pages, which element holds the article. Of the other pages,
-what a site repeats is told from the article by a suffix array over the site: the words of
-its pages are put one after the other, and runs of ``RUN_WORDS`` words or more that occur on
-several pages are taken out. The array is sorted by the first ``RUN_WORDS`` words only, which
-is all that such runs need. Large sites are split into shares of about ``SHARE_PAGES`` pages,
-on each of which the site's boilerplate occurs again.
+comments, ...) and, on many pages, which element holds the article. On the other pages,
+what a site repeats is told from the article by runs of ``RUN_WORDS`` words: those on
+``MANY_PAGES`` different pages of the site are taken out. In blocks of up to ``SHORT_WORDS``
+words, two pages are enough; a longer block that shares a few words with another page is
+taken for a quotation. These limits hold for sites of any size.
 """
 
 from __future__ import annotations
@@ -15,15 +14,14 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouse.llm.common import stored
 
-RUN_WORDS = 8
-SHARE_PAGES = 256
+RUN_WORDS, SHORT_WORDS, MANY_PAGES = 8, 20, 20
 
 _NAMES = lambda text: frozenset(text.split())
 BLOCKS = _NAMES(
@@ -41,6 +39,7 @@ MARKS = _NAMES(
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>)""", re.S)
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HOST = re.compile(r"[a-zA-Z][\w+.-]*://([^/?#]+)")
 _PART = re.compile(r"[^a-z]+")
 
 
@@ -98,87 +97,72 @@ def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
     return inside, outside, has_article
 
 
-def repeated_runs(words: np.ndarray, page: np.ndarray, alike: np.ndarray, length: int = RUN_WORDS, pages: int = 2) -> np.ndarray:
-    """Which ``words`` lie in runs of ``length`` or more that occur on ``pages`` different pages.
+def _digest(*texts: str) -> int:
+    """A hash of 64 bits as a signed number."""
+    return xxhash.xxh3_64_intdigest("\n".join(texts).encode()) - (1 << 63)
+
+
+def word_runs(site: str, blocks: list[str]) -> list[tuple[int, bool]]:
+    """Hash of the run that begins at each word of a page, and whether it lies in short blocks only."""
+    words, long = [], [0]
+    for block in blocks:
+        own = block.split(" ")
+        words += own
+        long += [long[-1] + k * (len(own) > SHORT_WORDS) for k in range(1, len(own) + 1)]
+    return [(_digest(site, " ".join(words[k : k + RUN_WORDS])), long[k + RUN_WORDS] == long[k]) for k in range(len(words) - RUN_WORDS + 1)]
+
+
+def without_runs(site: str, blocks: list[str], repeated: set[int]) -> list[str]:
+    """The blocks without the words of ``repeated`` runs."""
+    gone = {k + i for k, (run, _) in enumerate(word_runs(site, blocks)) if run in repeated for i in range(RUN_WORDS)}
+    at, left = 0, []
+    for block in blocks:
+        own = block.split(" ")
+        left.append(" ".join(w for k, w in enumerate(own, at) if k not in gone))
+        at += len(own)
+    return [x for x in left if x]
 
-    ``words`` are numbers, those of one page adjacent; ``page`` numbers their pages, and
-    ``alike`` has one number for all copies of a page.
-    """
-    n = len(words)
-    if n < length:
-        return np.zeros(n, bool)
-    rank, known = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
-    while known < length:
-        step = min(known, length - known)
-        after = np.concatenate([rank[step:], np.full(step, -1)])
-        rank, known = np.unique(rank * (n + 1) + after + 1, return_inverse=True)[1].astype(np.int64), known + step
-    whole = np.flatnonzero(page[: n - length + 1] == page[length - 1 :])
-    copy = alike[page]
-    order = whole[np.lexsort((copy[whole], rank[whole]))]
-    new_run = np.diff(rank[order], prepend=-1) != 0
-    new_page = new_run | (np.diff(copy[order], prepend=-1) != 0)
-    run = np.cumsum(new_run) - 1
-    often = np.bincount(run, new_page)[run] >= pages if len(run) else np.zeros(0, bool)
-    edge = np.zeros(n + 1, np.int64)
-    np.add.at(edge, order[often], 1)
-    np.add.at(edge, order[often] + length, -1)
-    return np.cumsum(edge[:-1]) > 0
-
-
-def unique_text(pages: list[list[str]]) -> list[list[str]]:
-    """The blocks of one site's pages without the runs that at least a tenth of the pages, and two, share.
-
-    Copies count as one page, or nothing would be left of them.
-    """
-    words = [w for blocks in pages for block in blocks for w in block.split(" ")]
-    if not words:
-        return [[] for _ in pages]
-    number: dict[str, int] = {}
-    codes = np.array([number.setdefault(w, len(number)) for w in words])
-    sizes = [[block.count(" ") + 1 for block in blocks] for blocks in pages]
-    same: dict[tuple[str, ...], int] = {}
-    alike = [same.setdefault(tuple(blocks), len(same)) for blocks in pages]
-    page = np.repeat(np.arange(len(pages)), [sum(x) for x in sizes])
-    kept, at, result = ~repeated_runs(codes, page, np.array(alike), pages=max(2, len(same) // 10)), 0, []
-    for lengths in sizes:
-        blocks = []
-        for n in lengths:
-            if left := [words[i] for i in range(at, at + n) if kept[i]]:
-                blocks.append(" ".join(left))
-            at += n
-        result.append(blocks)
-    return result
+
+def _site(url: str | None) -> str:
+    found = _HOST.match(url or "")
+    return found[1].lower() if found else ""
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` (blocks joined by an empty line) and ``n_chars``.
 
     Character references are decoded and white space in a block is one space. A null or
-    empty page has an empty text. Pages without a host share one group. Rows keep their number.
+    empty page has an empty text. Pages without a host count as one site, and copies of a
+    page as one page, or nothing would be left of them. Rows keep their number.
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_blocks(x.as_py() or "") for x in batch.column(2)]
-            texts = pa.array(["\n\n".join(inside) if whole else None for inside, _, whole in found], pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), texts, pa.array([outside for _, outside, _ in found], pa.list_(pa.string()))],
-                names=["page_id", "url", "text", "others"],
-            )
+            blocks = [inside if whole else outside for inside, outside, whole in found]
+            sites = [_site(str(x.as_py() or "")) for x in batch.column(1)]
+            columns = [pa.array(sites, pa.string()), pa.array([w for *_, w in found], pa.bool_()), pa.array([_digest(s, *b) for s, b in zip(sites, blocks)], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array(blocks, pa.list_(pa.string()))], names=["page_id", "url", "site", "whole", "page", "blocks"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page, site, whole, blocks in zip(*(x.to_pylist() for x in batch.columns)):
+                if found := [] if whole else sorted(set(word_runs(site, blocks))):
+                    run, short = zip(*found)
+                    yield pa.RecordBatch.from_arrays([pa.array([page] * len(run)), pa.array(run), pa.array(short)], names=["page", "run", "short"])
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for site, whole, blocks, repeated in zip(*(x.to_pylist() for x in batch.columns[2:])):
+                texts.append("\n\n".join(without_runs(site, blocks, set(repeated)) if repeated else blocks))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kinds = dict(pages.dtypes)
     keys = f"page_id {kinds[id_col]}, url {kinds[url_col]}"
-    found = stored(pages.select(id_col, url_col, html_col).mapInArrow(parsed, f"{keys}, text string, others array<string>"), "page-blocks")
-    site = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1), F.lit("")))
-    loose = found.where("size(others) > 0 or text is null").withColumn("site", site)
-    shares = loose.groupBy("site").agg(F.ceil(F.count("*") / SHARE_PAGES).alias("shares"))
-    dealt = loose.join(shares, "site").withColumn("share", F.pmod(F.xxhash64("page_id", "url", "others"), F.col("shares")))
-
-    def cleaned(batch: pa.Table) -> pa.Table:
-        texts = unique_text(batch["others"].to_pylist())
-        own = [i for i, x in enumerate(batch["text"]) if not x.is_valid]
-        return pa.table({"page_id": batch["page_id"].take(own), "url": batch["url"].take(own), "text": pa.array(["\n\n".join(texts[i]) for i in own], pa.string())})
-
-    plain = found.where("text is not null").select("page_id", "url", "text")
-    rest = dealt.select("site", "share", "page_id", "url", "text", "others").groupBy("site", "share").applyInArrow(cleaned, f"{keys}, text string")
-    return plain.union(rest).withColumn("n_chars", F.length("text").cast("bigint"))
+    found = stored(pages.select(id_col, url_col, html_col).mapInArrow(parsed, f"{keys}, site string, whole boolean, page bigint, blocks array<string>"), "page-blocks")
+    all_runs = found.select("page", "site", "whole", "blocks").mapInArrow(runs, "page bigint, run bigint, short boolean")
+    often = all_runs.groupBy("run").agg(F.countDistinct("page").alias("pages")).where("pages >= 2")
+    repeated = all_runs.join(often, "run").where(F.col("short") | (F.col("pages") >= MANY_PAGES)).groupBy("page").agg(F.collect_set("run").alias("repeated"))
+    rows = found.join(repeated, "page", "left").select("page_id", "url", "site", "whole", "blocks", "repeated")
+    return rows.mapInArrow(cleaned, f"{keys}, text string").withColumn("n_chars", F.length("text").cast("bigint"))

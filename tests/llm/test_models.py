@@ -135,3 +135,14 @@ def test_article_and_repeated_runs(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got == {0: ("A & B\n\none two three", 20), 1: ("only here", 9), 2: ("mine alone\n\nmore", 16), 3: ("", 0), 4: ("", 0), 5: ("", 0), None: ("lone", 4)}
     assert pages.extract(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+
+
+def test_repeated_text_of_sites_of_any_size(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(f"{rng.choice(WORDS['en'].split())}{rng.randint(0, 999)}" for _ in range(n))
+    notice, quoted = prose(25), prose(12)
+    own = [prose(40) for _ in range(1300)]
+    rows = [(i, "http://large.example/x", f"<p>{own[i]}</p>" + f"<p>{notice}</p>" * (i < 50)) for i in range(1280)]
+    rows += [(i, "http://small.example/x", f"<p>{own[i]} {quoted if i < 1282 else ''}</p>") for i in range(1280, 1300)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"{own[i]} {quoted}" if 1280 <= i < 1282 else own[i] for i in range(1300)}
