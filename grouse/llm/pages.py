@@ -5,7 +5,8 @@ comments, ...) and, on many pages, which element holds the article. On the other
 what a site repeats is told from the article by runs of ``RUN_WORDS`` words: those on
 ``MANY_PAGES`` different pages of the site are taken out. In blocks of up to ``SHORT_WORDS``
 words, two pages are enough; a longer block that shares a few words with another page is
-taken for a quotation. These limits hold for sites of any size.
+taken for a quotation. In an article, only whole blocks of ``RUN_WORDS`` words or more go, if they
+are on ``MANY_PAGES`` pages: articles share passages. These limits hold for sites of any size.
 """
 
 from __future__ import annotations
@@ -112,6 +113,11 @@ def word_runs(site: str, blocks: list[str]) -> list[tuple[int, bool]]:
     return [(_digest(site, " ".join(words[k : k + RUN_WORDS])), long[k + RUN_WORDS] == long[k]) for k in range(len(words) - RUN_WORDS + 1)]
 
 
+def whole_blocks(site: str, blocks: list[str]) -> list[tuple[int, bool]]:
+    """Hash of each block of an article, as ``word_runs`` gives them; 0 for a heading or another short line."""
+    return [(_digest(site, "", block) if block.count(" ") + 1 >= RUN_WORDS else 0, False) for block in blocks]
+
+
 def without_runs(site: str, blocks: list[str], repeated: set[int]) -> list[str]:
     """The blocks without the words of ``repeated`` runs."""
     gone = {k + i for k, (run, _) in enumerate(word_runs(site, blocks)) if run in repeated for i in range(RUN_WORDS)}
@@ -147,7 +153,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page, site, whole, blocks in zip(*(x.to_pylist() for x in batch.columns)):
-                if found := [] if whole else sorted(set(word_runs(site, blocks))):
+                if found := sorted(set((whole_blocks if whole else word_runs)(site, blocks)) - {(0, False)}):
                     run, short = zip(*found)
                     yield pa.RecordBatch.from_arrays([pa.array([page] * len(run)), pa.array(run), pa.array(short)], names=["page", "run", "short"])
 
@@ -155,7 +161,11 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         for batch in batches:
             texts = []
             for site, whole, blocks, repeated in zip(*(x.to_pylist() for x in batch.columns[2:])):
-                texts.append("\n\n".join(without_runs(site, blocks, set(repeated)) if repeated else blocks))
+                if repeated and whole:
+                    blocks = [b for b, (run, _) in zip(blocks, whole_blocks(site, blocks)) if run not in repeated]
+                elif repeated:
+                    blocks = without_runs(site, blocks, set(repeated))
+                texts.append("\n\n".join(blocks))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kinds = dict(pages.dtypes)

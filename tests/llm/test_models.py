@@ -146,3 +146,11 @@ def test_repeated_text_of_sites_of_any_size(spark):
     rows += [(i, "http://small.example/x", f"<p>{own[i]} {quoted if i < 1282 else ''}</p>") for i in range(1280, 1300)]
     got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got == {i: f"{own[i]} {quoted}" if 1280 <= i < 1282 else own[i] for i in range(1300)}
+
+
+def test_notice_inside_articles(spark):
+    notice, passage = "this notice stands in each article of the site", "a passage that many of the articles quote at length"
+    rows = [(i, "http://a.example/x", f"<article><h2>Summary</h2><p>text {i} {passage}</p><p>{notice}</p></article>") for i in range(30)]
+    rows += [(i, "http://b.example/x", f"<article><p>text {i}</p><p>{notice}</p></article>") for i in range(30, 33)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Summary\n\ntext {i} {passage}" if i < 30 else f"text {i}\n\n{notice}" for i in range(33)}
