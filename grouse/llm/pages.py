@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,14 +39,34 @@ MARKS = _NAMES(
     "sidebar complementary widget comment comments disqus replies footer contentinfo newsletter subscribe popup modal share sharing social related masthead search"
 )
 
+#: Elements that may have no end tag, and what else ends them: the start of such an element outside of an inner list.
+ENDED_BY = {
+    "p": BLOCKS - _NAMES("body html tbody tfoot thead tr") | _NAMES("aside dialog footer form menu nav"),
+    "li": _NAMES("li"),
+    "dt": _NAMES("dd dt"),
+    "dd": _NAMES("dd dt"),
+}
+LISTS = _NAMES("dl menu ol ul")
+
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>)""", re.S)
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HOST = re.compile(r"[a-zA-Z][\w+.-]*://([^/?#]+)")
+#: Class names that say what an element has or allows, not what it is.
+_MODIFIER = re.compile(r"(?:has|with|no|without)[-_].*|.*[-_](?:enabled|disabled|on|off|open|closed)")
 _PART = re.compile(r"[^a-z]+")
 
 
 def _is_marked(attributes: str) -> bool:
-    return any(not MARKS.isdisjoint(_PART.split("".join(x).lower())) for x in _MARKED.findall(attributes))
+    names = (name for x in _MARKED.findall(attributes) for name in "".join(x).lower().split())
+    return any(not MARKS.isdisjoint(_PART.split(name)) for name in names if not _MODIFIER.fullmatch(name))
+
+
+def _is_over(dropped: str, name: str, end: str, inner: Counter[str]) -> bool:
+    """Whether a tag ends the ``dropped`` element without being its end tag; ``inner`` counts the elements open in it."""
+    if end:
+        # The end of an element that began outside.
+        return (name in BLOCKS or name in DROPPED) and name not in ENDED_BY and not inner[name]
+    return name in ENDED_BY[dropped] and not any(inner[x] for x in LISTS)
 
 
 def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
@@ -56,6 +77,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
     depth = at = 0
     has_article = False
     skipped, levels = "", 0
+    inner: Counter[str] = Counter()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -71,19 +93,27 @@ def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
         if name is None:
             continue
         name = name.lower()
+        if skipped in ENDED_BY and _is_over(skipped, name, end, inner):
+            skipped = ""
         if not end and name in RAW:
             stop = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
+        elif skipped in ENDED_BY:
+            if end and name == skipped and not any(inner[x] for x in LISTS):
+                skipped = ""
+            elif name not in VOID:
+                inner[name] = max(0, inner[name] + (-1 if end else 1))
         elif skipped:
             if name == skipped:
                 levels += -1 if end else 1
                 skipped = skipped if levels else ""
         elif not end and name not in VOID and (
-            name in DROPPED or (name == "header" and not depth) or (name not in ("html", "body", "main") and attributes and _is_marked(attributes))
+            name in DROPPED or (name == "header" and not depth) or (name not in ("html", "body", "main", "article") and attributes and _is_marked(attributes))
         ):
             if name in BLOCKS or name in DROPPED:
                 close()
             skipped, levels = name, 1
+            inner.clear()
         elif name in ("article", "main"):
             close()
             depth = max(0, depth - 1) if end else depth + 1

@@ -154,3 +154,13 @@ def test_notice_inside_articles(spark):
     rows += [(i, "http://b.example/x", f"<article><p>text {i}</p><p>{notice}</p></article>") for i in range(30, 33)]
     got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got == {i: f"Summary\n\ntext {i} {passage}" if i < 30 else f"text {i}\n\n{notice}" for i in range(33)}
+
+
+def test_marked_elements_end_where_html_ends_them():
+    text = lambda page: [b for blocks in pages.page_blocks(page)[:2] for b in blocks]
+    assert text("<div class='content has-sidebar'>a</div><article class='post share-enabled'>b</article>") == ["b", "a"]
+    assert text("<article class='comment'>a</article><div class='post comments'>b</div>") == ["a"]
+    assert text("<p class='notice'>x<p>a<p class=ad>x <b>y</b><div>b</div>") == ["a", "b"]
+    assert text("<div><p class='notice'>x</div>a") == ["a"]
+    assert text("<ul><li class='promo'>x<ul><li>y<li>z</ul>x<li>a<li class=ad>x</ul>b") == ["a", "b"]
+    assert text("<dl><dt class=ad>x<dd>a</dl><p class=ad>x</p>b") == ["a", "b"]
