@@ -6,7 +6,7 @@ matter, and adding or deleting a paragraph adds or subtracts its vector.
 
 * ``EXACT`` lanes of 64 bits sum strong hashes of whole paragraphs: equal lanes mean the
   same paragraphs, each as often.
-* ``LIKE`` lanes of 16 bits sum one signed unit per run of three words in a paragraph: the
+* ``LIKE`` lanes of 32 bits, more than any text has words, sum one signed unit per run of three words in a paragraph: the
   cosine of two documents' lanes estimates how much of their wording they share.
 """
 
@@ -60,7 +60,7 @@ def _like_lanes(texts: list[bytes]) -> np.ndarray:
         run = _mixed(run)
         at = np.searchsorted(ends, first, side="right") * LIKE + (run >> np.uint64(57)).astype(np.int64)
         lanes = np.bincount(at, (run & np.uint64(1)) * 2.0 - 1, len(lanes))
-    return lanes.reshape(-1, LIKE).astype(np.int64).astype(np.uint16)
+    return lanes.reshape(-1, LIKE).astype(np.int64).astype(np.uint32)
 
 
 def fingerprints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +71,7 @@ def fingerprints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if text:
             hashes = b"".join([xxhash.xxh3_128_digest(p, seed) for p in text.split(b"\n") for seed in range(EXACT // 2)])
             exact[i] = np.frombuffer(hashes, "<u8").reshape(-1, EXACT).sum(axis=0, dtype=np.uint64)
-    parts, at = [np.zeros((0, LIKE), np.uint16)], 0
+    parts, at = [np.zeros((0, LIKE), np.uint32)], 0
     while at < len(coded):
         end, size = at + 1, len(coded[at])
         while end < len(coded) and size + len(coded[end]) < SLICE_BYTES:
@@ -83,14 +83,14 @@ def fingerprints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How alike fingerprints are, row by row: 1 if equal, else the cosine of their likeness lanes, at least 0."""
-    x, y = a[1].view(np.int16).astype(float), b[1].view(np.int16).astype(float)
+    x, y = a[1].view(np.int32).astype(float), b[1].view(np.int32).astype(float)
     size = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     cosine = np.clip((x * y).sum(axis=1) / np.maximum(size, 1), 0, 1)
     return np.where((a[0] == b[0]).all(axis=1) & (a[1] == b[1]).all(axis=1), 1.0, cosine)
 
 
 def as_hex(prints: tuple[np.ndarray, np.ndarray]) -> list[str]:
-    return [e.astype("<u8").tobytes().hex() + x.astype("<u2").tobytes().hex() for e, x in zip(*prints)]
+    return [e.astype("<u8").tobytes().hex() + x.astype("<u4").tobytes().hex() for e, x in zip(*prints)]
 
 
 def followed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -23,6 +23,11 @@ def test_sum_of_paragraphs_in_any_order():
     assert whole[0][5].any()
 
 
+def test_one_word_very_often():
+    whole, half = (fingerprint.fingerprints(["word " * n]) for n in (40_000, 20_000))
+    assert fingerprint.likeness(whole, half)[0] > 0.99
+
+
 def test_slices_do_not_change_fingerprints(monkeypatch):
     texts = ["a b c " * n + "é" * n for n in range(40)]
     before = fingerprint.fingerprints(texts)
