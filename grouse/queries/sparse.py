@@ -372,13 +372,12 @@ def coefficient_group_report(spark: SparkSession, data_dir: str, run_id: int = D
 
 
 def distributed_fit_history(
-    spark: SparkSession, data_dir: str, run_id: int = 1021, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, out_dir: str | None = None
 ) -> DataFrame:
     """The sparse fit's history from the plan that keeps all state in Spark tables.
 
     For designs beyond the summary limits; its history equals
-    ``sparse_fit_history`` for the same run. The default run is the
-    two-iteration cap of the settings table.
+    ``sparse_fit_history`` for the same run.
     """
     from grouse.plans.distributed import distributed_admm
 

@@ -187,6 +187,21 @@ def test_distributed_plan_has_the_summary_history(spark, data_root, scratch):
             assert b[c] == pytest.approx(a[c], rel=1e-9)
 
 
+def test_distributed_history_runs_to_convergence_by_default(spark, data_root, scratch, monkeypatch):
+    from grouse.plans import distributed
+
+    class Started(Exception):
+        pass
+
+    def started(spark, design, settings, path):
+        raise Started(settings)
+
+    monkeypatch.setattr(distributed, "distributed_admm", started)
+    with pytest.raises(Started) as found:
+        sparse.distributed_fit_history(spark, f"{data_root}/sf0.001", out_dir=scratch)
+    assert found.value.args[0].max_iters > sparse.sparse_fit_history(spark, f"{data_root}/sf0.001").count()
+
+
 def test_distributed_plan_gives_the_same_dense_and_sparse_fits(spark, data_root):
     d = f"{data_root}/sf0.001"
     for job, key in [(dense_fits.fit_dense_text, "col_id"), (sparse.fit_sparse_cells, "feature_id")]:
