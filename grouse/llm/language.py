@@ -155,3 +155,26 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> Da
 
     named: Column = guess(F.col(text_col))
     return docs.drop("lang_pred", "score").withColumn("guessed", named).select("*", "guessed.*").drop("guessed")
+
+
+def length_class(text_col: str = "text") -> Column:
+    """Number of the text's length: one for each doubling, all from 1024 characters on alike."""
+    return F.least(F.floor(F.log2(F.greatest(F.length(text_col), F.lit(1)))), F.lit(10)).cast("int")
+
+
+def least_scores(docs: DataFrame, model: Model | None, text_col: str = "text", lang_col: str = "lang", sample: int = 5000, share: float = 0.005) -> list[float]:
+    """For each ``length_class``, the confidence that all but a ``share`` of labelled texts reach.
+
+    ``docs`` should not be those that the model was learnt from. As short texts say less about their language,
+    about ``sample`` of the texts are also cut to each shorter length.
+    """
+    known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(text_col).alias("text"))
+    draw = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 20)) / (1 << 20)
+    known = known.where(draw < sample / max(1, known.count()))
+    cuts = known.select(F.explode(F.array_distinct(F.array("text", *(F.substring("text", 1, 3 << k >> 1) for k in range(10))))).alias("text"))
+    found = identify(cuts, model).where(F.col("lang_pred") != UNKNOWN).groupBy(length_class().alias("k")).agg(F.percentile("score", F.lit(share)).alias("least"))
+    least = {r["k"]: r["least"] for r in found.collect()}
+    limits = [0.0]
+    for k in range(11):
+        limits.append(least.get(k, limits[-1]))
+    return limits[1:]

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from grouse.llm import language, mixing, pages, quality, rules
 
 WORDS = {"en": "the of and house river with stone water light", "de": "der und nicht haus fluß mit stein wasser licht", "fr": "le et une maison rivière avec pierre eau lumière"}
@@ -29,6 +30,21 @@ def test_language_of_unseen_texts_and_odd_rows(spark):
     assert language.identify(docs.limit(0), model).count() == 0
 
 
+def test_only_languages_of_the_corpus_stay(spark):
+    rng = random.Random(7)
+    rows = [(i, sentences(lang, rng.randint(4, 80), rng), lang) for i, lang in enumerate(["en", "de", "fr"] * 200)]
+    short = [(1000, "The house and the river.", None), (1001, "Der stein und das haus.", None)]
+    foreign = [
+        (2000, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.", None),
+        (2001, "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.", None),
+        (2002, "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。", None),
+    ]
+    docs = spark.createDataFrame(rows + short + foreign, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()}
+    assert {1000, 1001} <= kept and not kept & {2000, 2001, 2002}
+    assert len(kept) > 0.99 * len(rows)
+
+
 def test_votes_become_quality(spark):
     rng = random.Random(1)
     good = [sentences("en", rng.randint(30, 90), rng) for _ in range(150)]
