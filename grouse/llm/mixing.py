@@ -313,20 +313,20 @@ def _learn(known: DataFrame, contexts: int, table_bits: int, runs: Callable[[pa.
         for batch in batches:
             count_bits(runs(batch), tables)
         pieces = tables.reshape(-1, 1 << 16)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces))), pa.array([p.tobytes() for p in pieces], pa.binary())], names=["piece", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces))), pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in pieces], pa.binary())], names=["piece", "counts"])
 
     def add(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.uint32)
         for part in parts:
             for one in part.column(1):
-                total += np.frombuffer(one.as_py(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()], pa.binary())], names=["piece", "counts"])
+                total += np.frombuffer(pa.decompress(one.as_py(), total.nbytes, "zstd"), np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([pa.compress(total.tobytes(), "zstd", asbytes=True)], pa.binary())], names=["piece", "counts"])
 
     schema = "piece bigint, counts binary"
     pieces = known.mapInArrow(fill, schema).groupBy("piece").applyInArrow(add, schema).collect()
     tables = np.zeros((contexts, 2 << table_bits), np.uint32)
     for r in pieces:
-        tables.reshape(-1, 1 << 16)[r["piece"]] = np.frombuffer(r["counts"], np.uint32)
+        tables.reshape(-1, 1 << 16)[r["piece"]] = np.frombuffer(pa.decompress(bytes(r["counts"]), 4 << 16, "zstd"), np.uint32)
     shared = spark.sparkContext.broadcast(tables)
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
