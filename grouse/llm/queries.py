@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, fingerprint, language, mixing, packing, pages, quality, rules, simhash, tokenfiles
-from grouse.llm.common import id_remainder
+from grouse.llm import bytebpe, clusters, fingerprint, language, mixing, packing, pages, quality, rules, simhash, tokenfiles
+from grouse.llm.common import id_remainder, stored
 from grouse.session import read_table, work_path
 
 
@@ -87,3 +88,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     return pages.extract(read_table(spark, data_dir, "pages"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 8 centroids of every embedding, how tight its cluster and the whole clustering are, and its centroid as a digest."""
+    placed, centroids = clusters.cluster(read_table(spark, data_dir, "embeddings"))
+    placed = stored(placed, "clusters")
+    digests = [(c, hashlib.sha256(",".join(map(str, x)).encode()).hexdigest()) for c, x in enumerate(centroids)]
+    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).select("*", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"))
+    # Both have a row for each of the 8 clusters.
+    each = spread.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+    return placed.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
