@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, clusters, fingerprint, language, mixing, packing, pages, quality, rules, simhash, tokenfiles
+from grouse.llm import bytebpe, clusters, fingerprint, language, leaks, mixing, packing, pages, quality, rules, simhash, tokenfiles
 from grouse.llm.common import id_remainder, stored
 from grouse.session import read_table, work_path
 
@@ -99,3 +99,8 @@ def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both have a row for each of the 8 clusters.
     each = spread.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
     return placed.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
+    return leaks.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
