@@ -9,15 +9,14 @@ texts are then gathered with NumPy.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Text encoded at a time, and pieces kept between batches; both bound a worker's memory.
-SLICE_BYTES = 4_000_000
-KEPT_PIECES = 600_000
+SLICE_BYTES = 1_000_000
+KEPT_PIECES = 150_000
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -69,10 +68,14 @@ def byte_characters() -> dict[int, str]:
 
 
 class PieceEncoder:
-    """Encodes texts with ``encode``, a function from a list of strings to their lists of ids."""
+    """Encodes texts with ``encode``, a function from a list of strings to their lists of ids.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
+    ``starts`` finds where pieces begin, as :func:`piece_starts` does. Make one for each task: Spark
+    reuses its Python workers, and what an encoder keeps should not outlive the task.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
+        self._encode, self._starts = encode, starts
         self._forget()
 
     def _forget(self) -> None:
@@ -111,7 +114,7 @@ class PieceEncoder:
                 at = end
                 continue
             whole = pa.py_buffer(texts.buffers()[2]).slice(int(bounds[at]), int(edges[-1]))
-            cuts = piece_starts(np.frombuffer(whole, np.uint8), edges[:-1])
+            cuts = self._starts(np.frombuffer(whole, np.uint8), edges[:-1])
             offsets = pa.py_buffer(np.append(cuts, edges[-1]).astype(np.int64))
             coded = pa.Array.from_buffers(pa.large_string(), len(cuts), [None, offsets, whole]).dictionary_encode()
             place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
@@ -121,7 +124,6 @@ class PieceEncoder:
             at = end
 
 
-@lru_cache(maxsize=2)
 def tokenizer_encoder(definition: str) -> PieceEncoder:
     """Encoder for a tokenizer of the ``tokenizers`` library, given as its JSON text.
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grouse.llm import bytebpe, clusters, fingerprint, language, leaks, mixing, packing, pages, quality, rules, simhash, tokenfiles
+from grouse.llm import alignment, bytebpe, clusters, fingerprint, language, leaks, mixing, packing, pages, quality, rules, simhash, tokenfiles
 from grouse.llm.common import id_remainder, stored
 from grouse.session import read_table, work_path
 
@@ -104,3 +104,11 @@ def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
     return leaks.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual these matches are in all of them."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return alignment.agreement(stored(aligned, "aligned")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
