@@ -20,10 +20,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from grouse.llm.common import stored
-from grouse.llm.pieces import PieceEncoder, byte_characters, tokenizer_encoder
+from grouse.llm.pieces import PieceEncoder, byte_characters, runs, tokenizer_encoder
 
 #: Id pairs looked up at a time; more are looked up in turn.
 PAIRS_AT_ONCE = 4_000_000
+#: Links that a task counts or looks up at a time.
+LINKS_AT_ONCE = 500_000
 #: Distinct id pairs a task adds up before it hands them on.
 PAIRS_HELD = 1_000_000
 _SPACE_MARK = "▁"
@@ -43,37 +45,44 @@ def piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE_MARK, " ").encode() for i, p in enumerate(pieces)]
 
 
-def _word_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Positions of texts' starts and of each space after another character."""
-    cut = data == 32
-    cut[1:] &= data[:-1] != 32
-    cut[starts[starts < len(data)]] = True
-    return np.union1d(np.flatnonzero(cut), starts)
-
-
 def piece_encoder(model: SentencePieceProcessor) -> PieceEncoder:
     """Encoder for texts with a space before them, by a ``sentencepiece`` model that puts one there itself.
 
-    Where no entry goes on past the end of a word, words are encoded each on its own.
+    A text is cut between two bytes that follow each other in no entry of the vocabulary, as no token can reach over them.
     """
-    alone = not any(_SPACE_MARK in model.id_to_piece(i).lstrip(_SPACE_MARK) for i in range(model.vocab_size()))
-    space = [model.piece_to_id(_SPACE_MARK)]
+    joined = np.zeros((256, 256), bool)
+    for token in piece_tokens(model):
+        joined[list(token[:-1]), list(token[1:])] = True
+    joined[:, 128:192] = True  # bytes inside a character
+
+    def starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        cut = np.ones(len(data), bool)
+        cut[1:] = ~joined[data[:-1], data[1:]]
+        cut[texts[texts < len(data)]] = True
+        return np.flatnonzero(cut)
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [ids if piece != " " else space for piece, ids in zip(pieces, model.encode([p[1:] for p in pieces], num_threads=1))]
+        # Behind a line feed, which joins nothing, the model's own space stays apart; both are dropped.
+        return [ids[2:] for ids in model.encode(["\n" + p for p in pieces], num_threads=1)]
+
+    return PieceEncoder(encode, starts)
 
-    return PieceEncoder(encode, _word_starts if alone else lambda data, starts: starts)
+
+def _before(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each position below ``size``, how many of ``ends`` lie before it."""
+    marks = np.zeros(size + 1, np.int32)
+    marks[ends + 1] = 1
+    return np.cumsum(marks, dtype=np.int32)[:size]
 
 
 def token_groups(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group of each token of two cuts of the same bytes, numbered from 0, given the tokens' ends."""
-    n = len(first_ends)
-    over = np.searchsorted(second_ends, first_ends)
-    under = np.searchsorted(first_ends, second_ends)
+    n, size = len(first_ends), int(first_ends[-1]) + 1 if len(first_ends) else 0
+    over, under = _before(second_ends, size)[first_ends], _before(first_ends, size)[second_ends]
     # Of two tokens that end together, the second tokenizer's is the last one.
     itself = n + np.arange(len(second_ends))
     onwards = np.concatenate([n + over, np.where(first_ends[under] > second_ends, under, itself)]) if n else itself
-    while (farther := onwards[onwards]).tobytes() != onwards.tobytes():
+    while not np.array_equal(farther := onwards[onwards], onwards):
         onwards = farther
     number = np.cumsum(onwards[n:] == itself) - 1
     group = number[onwards - n]
@@ -82,8 +91,22 @@ def token_groups(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.nd
 
 def overlaps(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of overlapping tokens, as indexes into both cuts, in text order."""
-    ends = np.union1d(first_ends, second_ends)
-    return np.searchsorted(first_ends, ends), np.searchsorted(second_ends, ends)
+    size = int(first_ends[-1]) + 1 if len(first_ends) else 0
+    cut = np.zeros(size, bool)
+    cut[first_ends] = cut[second_ends] = True
+    return _before(first_ends, size)[cut], _before(second_ends, size)[cut]
+
+
+class _Tokens:
+    """Bytes of a vocabulary's ids."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.size = np.array([len(t) for t in tokens])
+        self._first = np.cumsum(self.size) - self.size
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        return self._bytes[runs(self._first[ids], self.size[ids])]
 
 
 class _Digits:
@@ -92,6 +115,7 @@ class _Digits:
     def __init__(self, ids: int):
         self.width = len(str(ids))
         text = b"".join(str(i).encode().rjust(self.width, b"\0") + b"," for i in range(ids))
+        self.length = np.array([len(str(i)) + 1 for i in range(ids)], np.int32)
         self.table = np.frombuffer(text, np.uint8).reshape(ids, self.width + 1)
 
     def groups(self, first: np.ndarray, second: np.ndarray, first_group: np.ndarray, second_group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +123,13 @@ class _Digits:
         count = int(second_group[-1]) + 1 if len(second_group) else 0
         of_first, of_second = np.bincount(first_group, minlength=count), np.bincount(second_group, minlength=count)
         first_end, second_end = np.cumsum(of_first), np.cumsum(of_second)
-        rows = np.empty((len(first) + len(second), self.width + 1), np.uint8)
-        rows[np.arange(len(first)) + (second_end - of_second)[first_group]] = self.table[first]
-        rows[np.arange(len(second)) + first_end[second_group]] = self.table[second]
+        ids = np.empty(len(first) + len(second), np.int64)
+        ids[np.arange(len(first)) + (second_end - of_second)[first_group]] = first
+        ids[np.arange(len(second)) + first_end[second_group]] = second
+        rows = self.table[ids]
         last = first_end + second_end
         rows[last - of_second - 1, -1], rows[last - 1, -1] = ord("|"), ord(";")
-        written = np.cumsum((rows > 0).sum(axis=1))
-        return rows[rows > 0], written[last - 1]
+        return rows[rows > 0], np.cumsum(self.length[ids])[last - 1]
 
 
 def align(docs: DataFrame, byte_level: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,20 +141,20 @@ def align(docs: DataFrame, byte_level: str, piece_model: str, id_col: str = "doc
     whose tokens of either kind don't join to its bytes, has no tokens.
     """
     with open(byte_level, encoding="utf-8") as file, open(piece_model, "rb") as model_file:
-        shared = docs.sparkSession.sparkContext.broadcast((file.read(), model_file.read()))
+        definition, model = file.read(), model_file.read()
+    tokens = [_Tokens(byte_level_tokens(definition)), _Tokens(piece_tokens(SentencePieceProcessor(model_proto=model)))]
+    shared = docs.sparkSession.sparkContext.broadcast((definition, model, tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, model = shared.value[0], SentencePieceProcessor(model_proto=shared.value[1])
-        tokens = byte_level_tokens(definition), piece_tokens(model)
-        sizes = [np.array([len(t) for t in x]) for x in tokens]
-        coders = tokenizer_encoder(definition), piece_encoder(model)
-        digits = _Digits(max(map(len, tokens)))
+        definition, model, tokens = shared.value
+        coders = tokenizer_encoder(definition), piece_encoder(SentencePieceProcessor(model_proto=model))
+        digits = _Digits(max(len(t.size) for t in tokens))
         for batch in batches:
             texts = batch.column(1)
             for (at, *a), (_, *b) in zip(coders[0].encode(texts), coders[1].encode(texts)):
                 part = texts.slice(at, len(a[1]) - 1)
                 a, b = _sound(part, (a, b), tokens)
-                yield _aligned(batch.column(0).slice(at, len(part)), a, b, sizes, digits)
+                yield _aligned(batch.column(0).slice(at, len(part)), a, b, tokens, digits)
 
     kind = dict(docs.dtypes)[id_col]
     schema = f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, link_a array<int>, link_b array<int>"
@@ -138,20 +162,22 @@ def align(docs: DataFrame, byte_level: str, piece_model: str, id_col: str = "doc
     return docs.select(F.col(id_col), spaced).mapInArrow(run, schema)
 
 
-def _sound(texts: pa.Array, coded: tuple, tokens: tuple[list[bytes], list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _sound(texts: pa.Array, coded: tuple, tokens: list[_Tokens]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Ids and edges of texts by both tokenizers, without those of texts that either doesn't give back."""
-    whole = "".join(filter(None, texts.to_pylist())).encode()
-    if all(b"".join([t[i] for i in ids.tolist()]) == whole for (ids, _), t in zip(coded, tokens)):
-        return list(coded)
     wanted = [(t or "").encode() for t in texts.to_pylist()]
-    good = np.ones(len(wanted), bool)
-    for (ids, edges), t in zip(coded, tokens):
-        good &= [b"".join([t[i] for i in ids[x:y].tolist()]) == w for x, y, w in zip(edges, edges[1:], wanted)]
+    whole, good = np.frombuffer(b"".join(wanted), np.uint8), np.ones(len(wanted), bool)
+    for (ids, edges), vocabulary in zip(coded, tokens):
+        given = vocabulary.joined(ids)
+        if not np.array_equal(given, whole):
+            at = np.append(0, np.cumsum(vocabulary.size[ids]))[edges]
+            good &= [given[x:y].tobytes() == w for x, y, w in zip(at, at[1:], wanted)]
+    if good.all():
+        return list(coded)
     return [(ids[np.repeat(good, np.diff(edges))], np.append(0, np.cumsum(np.diff(edges) * good))) for ids, edges in coded]
 
 
-def _aligned(names: pa.Array, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sizes: list[np.ndarray], digits: _Digits) -> pa.RecordBatch:
-    ends = [np.cumsum(size[ids]) for (ids, _), size in zip((a, b), sizes)]
+def _aligned(names: pa.Array, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], tokens: list[_Tokens], digits: _Digits) -> pa.RecordBatch:
+    ends = [np.cumsum(t.size[ids]) for (ids, _), t in zip((a, b), tokens)]
     group_a, group_b = token_groups(*ends)
     link_a, link_b = overlaps(*ends)
     text, written = digits.groups(a[0], b[0], group_a, group_b)
@@ -168,8 +194,15 @@ def _aligned(names: pa.Array, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndar
     )
 
 
-def _keys(batch: pa.RecordBatch, a: str = "link_a", b: str = "link_b") -> np.ndarray:
-    return batch.column(a).flatten().to_numpy().astype(np.int64) << 32 | batch.column(b).flatten().to_numpy()
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of rows with about ``LINKS_AT_ONCE`` links, and the id pair of each link as one number."""
+    for batch in batches:
+        total = np.cumsum(batch.column("link_a").value_lengths().to_numpy())
+        cuts = np.unique(np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, LINKS_AT_ONCE), side="right"))
+        for at, end in zip([0, *cuts[cuts > 0]], [*cuts[cuts > 0], len(batch)]):
+            part = batch.slice(at, end - at)
+            a, b = (part.column(c).flatten().to_numpy() for c in ("link_a", "link_b"))
+            yield part, a.astype(np.int64) << 32 | b
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -186,8 +219,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
             columns = [(keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32), links]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "links"])
 
-        for batch in batches:
-            held.append(np.unique(_keys(batch), return_counts=True))
+        for _, keys in _parts(batches):
+            held.append(np.unique(keys, return_counts=True))
             if sum(len(k) for k, _ in held) > PAIRS_HELD:
                 held = [merged()]
                 if len(held[0][0]) > PAIRS_HELD // 2:
@@ -226,8 +259,7 @@ def _looked_up(aligned: DataFrame, known) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, links, best = known.value
-        for batch in batches:
-            wanted = _keys(batch)
+        for batch, wanted in _parts(batches):
             at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
             hit = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
             edges = np.append(0, np.cumsum(batch.column("n_links").to_numpy()))

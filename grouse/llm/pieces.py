@@ -15,8 +15,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Text encoded at a time, and pieces kept between batches; both bound a worker's memory.
-SLICE_BYTES = 1_000_000
-KEPT_PIECES = 150_000
+SLICE_BYTES = 2_000_000
+KEPT_PIECES = 200_000
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -50,7 +50,7 @@ def piece_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _runs(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+def runs(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Positions ``first[i], first[i] + 1, ...``, ``length[i]`` of them for each ``i``, in one array."""
     ends = np.cumsum(length)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - length), length)
@@ -76,16 +76,22 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
         self._encode, self._starts = encode, starts
-        self._forget()
-
-    def _forget(self) -> None:
         self._place: dict[str, int] = {}
-        self._first, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._first, self._length, self._seen = (np.zeros(0, np.int64) for _ in range(3))
         self._ids = np.zeros(0, np.uint32)
 
+    def _forget_rare(self) -> None:
+        """Keep the quarter of all pieces that most slices held; most others are never seen again."""
+        keep = np.sort(np.argsort(-self._seen, kind="stable")[: KEPT_PIECES // 4])
+        pieces = list(self._place)
+        self._place = {pieces[i]: n for n, i in enumerate(keep.tolist())}
+        self._ids = self._ids[runs(self._first[keep], self._length[keep])]
+        self._length, self._seen = self._length[keep], self._seen[keep] // 2
+        self._first = np.cumsum(self._length) - self._length
+
     def _places(self, pieces: list[str]) -> np.ndarray:
         if len(self._place) > KEPT_PIECES:
-            self._forget()
+            self._forget_rare()
         if new := [p for p in pieces if p not in self._place]:
             lists = self._encode(new)
             length = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -93,8 +99,11 @@ class PieceEncoder:
             self._place.update(zip(new, range(len(self._first), len(self._first) + len(new))))
             self._first = np.concatenate([self._first, len(self._ids) + np.cumsum(length) - length])
             self._length = np.concatenate([self._length, length])
+            self._seen = np.concatenate([self._seen, np.zeros(len(new), np.int64)])
             self._ids = np.concatenate([self._ids, ids])
-        return np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
+        place = np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
+        self._seen[place] += 1
+        return place
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Slices of ``texts`` in order: index of the first text, all ids, and where each text's ids begin and end.
@@ -119,7 +128,7 @@ class PieceEncoder:
             coded = pa.Array.from_buffers(pa.large_string(), len(cuts), [None, offsets, whole]).dictionary_encode()
             place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
             length = self._length[place]
-            ids = self._ids[_runs(self._first[place], length)]
+            ids = self._ids[runs(self._first[place], length)]
             yield at, ids, np.concatenate([[0], np.cumsum(length)])[np.searchsorted(cuts, edges)]
             at = end
 
