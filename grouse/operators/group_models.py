@@ -35,10 +35,26 @@ def _kernel_matrix(pdf: pd.DataFrame) -> np.ndarray:
     return (k + k.T) / 2.0
 
 
-def _shrink_weights(shared: list[float], mu: float):
-    v = np.asarray(shared, dtype=float)
+def _with_targets(kernels: DataFrame, targets: list[float] | DataFrame) -> DataFrame:
+    """Kernel entries with the group's target vector as one more column, ``k = -1``."""
+    if isinstance(targets, DataFrame):
+        return kernels.unionByName(targets.select("group_id", F.col("i").cast("int").alias("i"), F.lit(-1).alias("k"), "value"))
+    return kernels
 
+
+def _target(pdf: pd.DataFrame, targets: list[float] | None) -> tuple[pd.DataFrame, np.ndarray]:
+    """The kernel's entries, and the group's own target or the shared one."""
+    if targets is not None:
+        return pdf, np.asarray(targets, dtype=float)
+    own, kernel = pdf[pdf["k"] < 0], pdf[pdf["k"] >= 0]
+    v = np.zeros(int(kernel["i"].max()) + 1)
+    v[own["i"]] = own["value"]
+    return kernel, v
+
+
+def _shrink_weights(shared: list[float] | None, mu: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, v = _target(pdf, shared)
         s, u = np.linalg.eigh(_kernel_matrix(pdf))
         s = np.maximum(s, 0.0)
         a = np.sqrt(s) * (u.T @ v)
@@ -50,10 +66,9 @@ def _shrink_weights(shared: list[float], mu: float):
     return solve
 
 
-def _ridge_weights(shared: list[float], nu: float):
-    v = np.asarray(shared, dtype=float)
-
+def _ridge_weights(shared: list[float] | None, nu: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, v = _target(pdf, shared)
         # The columns have no part in the kernel's null space, which a small ridge must not blow up.
         s, u = np.linalg.eigh(_kernel_matrix(pdf))
         keep = s > RANK_TOLERANCE * max(float(np.max(np.abs(s))), np.finfo(float).tiny) * len(s)
@@ -69,14 +84,15 @@ def _apply_weights(blocks: BlockMatrix, weights: DataFrame) -> DataFrame:
     )
 
 
-def group_shrink(blocks: BlockMatrix, shared: list[float], mu: float) -> DataFrame:
+def group_shrink(blocks: BlockMatrix, targets: list[float] | DataFrame, mu: float) -> DataFrame:
     """Per-group minimiser of ``0.5*||A_g x - v||^2 + mu*||x||``: ``(group_id, j, value)``.
 
-    Groups with ``||A_g'v|| <= mu`` are exactly zero.
+    ``targets`` is one vector for all groups, or ``(group_id, i, value)`` with one for each; missing entries are 0. Groups with ``||A_g'v|| <= mu`` are exactly zero.
     """
     if mu < 0:
         raise ValueError(f"mu must be non-negative, got {mu}")
-    weights = group_kernels(blocks).groupBy("group_id").applyInPandas(_shrink_weights(shared, mu), _WEIGHTS_SCHEMA)
+    shared = None if isinstance(targets, DataFrame) else targets
+    weights = _with_targets(group_kernels(blocks), targets).groupBy("group_id").applyInPandas(_shrink_weights(shared, mu), _WEIGHTS_SCHEMA)
     zero = F.col("nu") == 0
     out = blocks.columns.join(weights, "group_id").select(
         "group_id", "j", F.when(zero & F.lit(mu > 0), F.lit(0.0)).otherwise(dot(F.col("values"), F.col("w"))).alias("value")
@@ -84,11 +100,15 @@ def group_shrink(blocks: BlockMatrix, shared: list[float], mu: float) -> DataFra
     return out
 
 
-def block_solve(blocks: BlockMatrix, shared: list[float], nu: float = 0.0) -> DataFrame:
-    """Per group, ``y_g`` solving ``(A_g'A_g + nu I) y = A_g'v`` (least norm if singular)."""
+def block_solve(blocks: BlockMatrix, targets: list[float] | DataFrame, nu: float = 0.0) -> DataFrame:
+    """Per group, ``y_g`` solving ``(A_g'A_g + nu I) y = A_g'v`` (least norm if singular).
+
+    ``targets`` as in :func:`group_shrink`.
+    """
     if nu < 0:
         raise ValueError(f"nu must be non-negative, got {nu}")
-    weights = group_kernels(blocks).groupBy("group_id").applyInPandas(_ridge_weights(shared, nu), _WEIGHTS_SCHEMA)
+    shared = None if isinstance(targets, DataFrame) else targets
+    weights = _with_targets(group_kernels(blocks), targets).groupBy("group_id").applyInPandas(_ridge_weights(shared, nu), _WEIGHTS_SCHEMA)
     return _apply_weights(blocks, weights)
 
 

@@ -239,3 +239,19 @@ def optimality_certificate(
         F.bool_and("optimal").alias("optimal"),
     )
     return per_group.unionByName(total)
+
+
+def group_partial_refit(spark: SparkSession, data_dir: str, num_groups: int = 8, nu: float = 1.0, mu: float = 1.0) -> DataFrame:
+    """Every group fitted to what the other groups leave unexplained: ``ridge`` with ``nu``, ``shrunk`` with ``mu``.
+
+    Group ``g`` has the target ``v_g = b - sum of A_h x_h over all other groups h``, ``x`` being the indexed vector.
+    """
+    if not (nu > 0 and mu > 0):
+        raise ValueError(f"nu and mu must be positive, got {nu} and {mu}")
+    data, b, x = _blocks_and_vector(spark, data_dir, num_groups)
+    own = algebra.block_matvec(b, x)
+    whole = own.groupBy("i").agg(F.sum("value").alias("whole"))
+    response = response_frame(spark, data.response).withColumnRenamed("value", "b")
+    targets = own.join(whole, "i").join(response, "i").select("group_id", "i", (F.col("b") - F.col("whole") + F.col("value")).alias("value"))
+    ridge = solve_blocks(b, targets, nu).withColumnRenamed("value", "ridge")
+    return ridge.join(shrink_groups(b, targets, mu).withColumnRenamed("value", "shrunk"), ["group_id", "j"])

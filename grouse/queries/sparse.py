@@ -61,7 +61,7 @@ def clean_feature_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{path}/clean")
 
 
-def _materialised(spark: SparkSession, data_dir: str):
+def cleaned_inputs(spark: SparkSession, data_dir: str):
     """Clean cells and current observations written once and read back."""
     path = work_path(spark, "sparse_inputs")
     _clean(spark, data_dir).write(path)
@@ -70,7 +70,7 @@ def _materialised(spark: SparkSession, data_dir: str):
 
 
 def _design(spark: SparkSession, data_dir: str) -> sp.SparseDesign:
-    clean, current = _materialised(spark, data_dir)
+    clean, current = cleaned_inputs(spark, data_dir)
     return sp.sparse_design(clean, current)
 
 
@@ -113,7 +113,7 @@ def unassigned_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogue feature: how often it occurs in clean cells and the spread of its values."""
-    clean, current = _materialised(spark, data_dir)
+    clean, current = cleaned_inputs(spark, data_dir)
     total = current.count()
     labelled = current.select("obs_id", "labelled")
     stats = (
@@ -139,7 +139,7 @@ def feature_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_coverage(spark: SparkSession, data_dir: str, base_feature: int = BASE_FEATURE) -> DataFrame:
     """Per current observation: clean cells, groups touched, base indicator, labelled."""
-    clean, current = _materialised(spark, data_dir)
+    clean, current = cleaned_inputs(spark, data_dir)
     stats = clean.groupBy("obs_id").agg(
         F.count("*").alias("cells"),
         F.countDistinct("group_id").alias("groups"),
@@ -298,7 +298,7 @@ def _fitted_coefficients(spark: SparkSession, data_dir: str, run_id: int):
 
 def predict_sparse_observations(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
     """Score every current observation with the fitted model, labelled or not."""
-    clean, current = _materialised(spark, data_dir)
+    clean, current = cleaned_inputs(spark, data_dir)
     summary = summarise(spark, sp.sparse_design(clean, current))
     _, fit = _fit_run(spark, data_dir, run_id, summary=summary)
     coef = F.broadcast(coefficients_frame(spark, run_id, fit.coefficients()).select("feature_id", "coef"))
