@@ -27,7 +27,7 @@ PAIRS_AT_ONCE = 4_000_000
 #: Links that a task counts or looks up at a time.
 LINKS_AT_ONCE = 500_000
 #: Distinct id pairs a task adds up before it hands them on.
-PAIRS_HELD = 1_000_000
+PAIRS_HELD = 500_000
 _SPACE_MARK = "▁"
 
 
@@ -137,7 +137,8 @@ def align(docs: DataFrame, byte_level: str, piece_model: str, id_col: str = "doc
 
     ``byte_level`` is the path of a definition of the ``tokenizers`` library, ``piece_model`` that of a
     ``sentencepiece`` model. Columns: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` (digest
-    of ``a1,a2|b1;a3|b2``, the ids group by group), ``link_a`` and ``link_b`` (both ids of each link). A text that is null or empty, or
+    of ``a1,a2|b1;a3|b2``, the ids group by group), ``links`` (both ids of each link, in
+    as many bytes as the larger vocabulary needs, little-endian). A text that is null or empty, or
     whose tokens of either kind don't join to its bytes, has no tokens.
     """
     with open(byte_level, encoding="utf-8") as file, open(piece_model, "rb") as model_file:
@@ -157,7 +158,7 @@ def align(docs: DataFrame, byte_level: str, piece_model: str, id_col: str = "doc
                 yield _aligned(batch.column(0).slice(at, len(part)), a, b, tokens, digits)
 
     kind = dict(docs.dtypes)[id_col]
-    schema = f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, link_a array<int>, link_b array<int>"
+    schema = f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links binary"
     spaced = F.when(F.length(text_col) > 0, F.concat(F.lit(" "), F.col(text_col)))
     return docs.select(F.col(id_col), spaced).mapInArrow(run, schema)
 
@@ -186,23 +187,25 @@ def _aligned(names: pa.Array, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndar
     links = np.searchsorted(link_b, b[1])
     chars = np.append(0, written)[groups]
     digest = [hashlib.sha256(text[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(chars, chars[1:])]
-    edges = pa.array(links, pa.int32())
-    lists = [pa.ListArray.from_arrays(edges, pa.array(ids[at].astype(np.int32))) for (ids, _), at in ((a, link_a), (b, link_b))]
+    small = max(len(t.size) for t in tokens) <= 2**16
+    pairs = np.stack([a[0][link_a], b[0][link_b]], axis=1).astype("<u2" if small else "<u4")
+    coded = pa.array([pairs[x:y].tobytes() for x, y in zip(links, links[1:])], pa.binary())
     return pa.RecordBatch.from_arrays(
-        [names, *(pa.array(np.diff(x)) for x in (a[1], b[1], groups, links)), pa.array(digest, pa.string()), *lists],
-        names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "link_a", "link_b"],
+        [names, *(pa.array(np.diff(x)) for x in (a[1], b[1], groups, links)), pa.array(digest, pa.string()), coded],
+        names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"],
     )
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Runs of rows with about ``LINKS_AT_ONCE`` links, and the id pair of each link as one number."""
     for batch in batches:
-        total = np.cumsum(batch.column("link_a").value_lengths().to_numpy())
+        total = np.cumsum(batch.column("n_links").to_numpy())
         cuts = np.unique(np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, LINKS_AT_ONCE), side="right"))
         for at, end in zip([0, *cuts[cuts > 0]], [*cuts[cuts > 0], len(batch)]):
             part = batch.slice(at, end - at)
-            a, b = (part.column(c).flatten().to_numpy() for c in ("link_a", "link_b"))
-            yield part, a.astype(np.int64) << 32 | b
+            data, links = b"".join(part.column("links").to_pylist()), int(np.sum(part.column("n_links").to_numpy()))
+            pairs = np.frombuffer(data, f"<u{len(data) // links // 2}" if links else "<u2").reshape(-1, 2).astype(np.int64)
+            yield part, pairs[:, 0] << 32 | pairs[:, 1]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -228,7 +231,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
         if held:
             yield rows(*merged())
 
-    counts = aligned.select("link_a", "link_b").mapInArrow(add_up, "a int, b int, links bigint").groupBy("a", "b").agg(F.sum("links").alias("links"))
+    counts = aligned.select("n_links", "links").mapInArrow(add_up, "a int, b int, links bigint").groupBy("a", "b").agg(F.sum("links").alias("links"))
     return counts.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b")))
 
 
@@ -251,7 +254,7 @@ def agreement(aligned: DataFrame) -> DataFrame:
         found = _looked_up(found, known)
         if turns > 1:
             found = stored(found, "agreement")
-    return found.drop("link_a", "link_b")
+    return found.drop("links")
 
 
 def _looked_up(aligned: DataFrame, known) -> DataFrame:
