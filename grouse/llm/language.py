@@ -103,16 +103,18 @@ def fit(found: np.ndarray, languages: list[str], per_language: int, ridge: float
     return Model(names, landmarks, (root @ solved).astype(np.float32))
 
 
-def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 1000, landmarks: int = 32, ridge: float = 1e-3) -> Model | None:
+def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 1000, landmarks: int = 32, ridge: float = 1e-3, id_col: str = "doc_id") -> Model | None:
     """Fit on about ``sample`` random texts of each language; ``None`` if no text has a language.
 
     The sample is all that reaches the Spark driver, as ``BUCKETS`` bits for each text.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # Drawn by id and text, if there are ids, so that copies of a text aren't all drawn with it.
+    mark = F.xxhash64(text_col, *([id_col] if id_col in docs.columns else []))
+    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), mark.alias("mark"))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return None
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    draw = F.pmod("mark", F.lit(1 << 20)) / (1 << 20)
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
                 bits = np.packbits(presence(data, edges), axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(bits)), pa.array([b.tobytes() for b in bits], pa.binary())], names=["lang", "bits"])
 
-    rows = known.where((draw < share[F.col("lang")]) | (share[F.col("lang")] >= 1)).mapInArrow(packed, "lang string, bits binary").collect()
+    rows = known.where((draw < share[F.col("lang")]) | (share[F.col("lang")] >= 1)).select("lang", "text").mapInArrow(packed, "lang string, bits binary").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], bytes(r["bits"])[::-1]))

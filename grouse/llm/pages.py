@@ -33,11 +33,15 @@ SPACES = _NAMES("br td th wbr img option")
 VOID = _NAMES("area base br col embed hr img input link meta param source track wbr")
 RAW = _NAMES("script style title textarea noscript iframe template svg")
 DROPPED = _NAMES("head nav footer aside form button select menu dialog object canvas audio video map")
-#: Parts of class names, ids and roles that mark an element as something else than the article.
+#: Class names, ids and roles that mark an element as something else than the article.
 MARKS = _NAMES(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice menu nav navbar navigation breadcrumb breadcrumbs "
     "sidebar complementary widget comment comments disqus replies footer contentinfo newsletter subscribe popup modal share sharing social related masthead search"
 )
+#: Words that may stand beside those in a longer name, as in ``related-posts``.
+PLAIN = _NAMES("area bar block box buttons container content global inner items links list main page post posts section site top bottom wrap wrapper")
+#: Elements of running text: an id there is a link target, such as a heading's, and says nothing about the element.
+TEXT = _NAMES("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre span")
 
 #: Elements that may have no end tag, and what else ends them: the start of such an element outside of an inner list.
 ENDED_BY = {
@@ -49,16 +53,22 @@ ENDED_BY = {
 LISTS = _NAMES("dl menu ol ul")
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>)""", re.S)
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_MARKED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HOST = re.compile(r"[a-zA-Z][\w+.-]*://([^/?#]+)")
 #: Class names that say what an element has or allows, not what it is.
 _MODIFIER = re.compile(r"(?:has|with|no|without)[-_].*|.*[-_](?:enabled|disabled|on|off|open|closed)")
 _PART = re.compile(r"[^a-z]+")
 
 
-def _is_marked(attributes: str) -> bool:
-    names = (name for x in _MARKED.findall(attributes) for name in "".join(x).lower().split())
-    return any(not MARKS.isdisjoint(_PART.split(name)) for name in names if not _MODIFIER.fullmatch(name))
+def _is_mark(name: str) -> bool:
+    """Whether all of a name is known, and at least one part a mark: ``cookie-notice`` is, ``notice-of-meeting`` isn't."""
+    parts = set(filter(None, _PART.split(name)))
+    return not parts.isdisjoint(MARKS) and parts <= MARKS | PLAIN and not _MODIFIER.fullmatch(name)
+
+
+def _is_marked(element: str, attributes: str) -> bool:
+    named = (("".join(values), kind.lower()) for kind, *values in _MARKED.findall(attributes))
+    return any(_is_mark(name) for value, kind in named if kind != "id" or element not in TEXT for name in value.lower().split())
 
 
 def _is_over(dropped: str, name: str, end: str, inner: Counter[str]) -> bool:
@@ -95,6 +105,8 @@ def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
         name = name.lower()
         if skipped in ENDED_BY and _is_over(skipped, name, end, inner):
             skipped = ""
+        if name == "svg" and attributes.endswith("/"):
+            continue
         if not end and name in RAW:
             stop = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
@@ -108,7 +120,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str], bool]:
                 levels += -1 if end else 1
                 skipped = skipped if levels else ""
         elif not end and name not in VOID and (
-            name in DROPPED or (name == "header" and not depth) or (name not in ("html", "body", "main", "article") and attributes and _is_marked(attributes))
+            name in DROPPED or (name == "header" and not depth) or (name not in ("html", "body", "main") and (name != "article" or has_article) and attributes and _is_marked(name, attributes))
         ):
             if name in BLOCKS or name in DROPPED:
                 close()
@@ -200,9 +212,11 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     kinds = dict(pages.dtypes)
     keys = f"page_id {kinds[id_col]}, url {kinds[url_col]}"
-    found = stored(pages.select(id_col, url_col, html_col).mapInArrow(parsed, f"{keys}, site string, whole boolean, page bigint, blocks array<string>"), "page-blocks")
+    # Parsed anew for each use: that costs less than keeping all text on disk.
+    found = pages.select(id_col, url_col, html_col).mapInArrow(parsed, f"{keys}, site string, whole boolean, page bigint, blocks array<string>")
     all_runs = found.select("page", "site", "whole", "blocks").mapInArrow(runs, "page bigint, run bigint, short boolean")
-    often = all_runs.groupBy("run").agg(F.countDistinct("page").alias("pages")).where("pages >= 2")
+    # Stored first: a run of very many pages is then a skewed key of a plain join, which Spark can split.
+    often = stored(all_runs.groupBy("run").agg(F.countDistinct("page").alias("pages")).where("pages >= 2"), "page-runs")
     repeated = all_runs.join(often, "run").where(F.col("short") | (F.col("pages") >= MANY_PAGES)).groupBy("page").agg(F.collect_set("run").alias("repeated"))
     rows = found.join(repeated, "page", "left").select("page_id", "url", "site", "whole", "blocks", "repeated")
     return rows.mapInArrow(cleaned, f"{keys}, text string").withColumn("n_chars", F.length("text").cast("bigint"))

@@ -141,13 +141,15 @@ def train(vectors: np.ndarray, good: np.ndarray, ridge: float = 1e-4, steps: int
     return Scorer(weights[:-1].copy(), float(weights[-1]))
 
 
-def learn(docs: DataFrame, text_col: str = "text", sample: int = 4000) -> Scorer | None:
+def learn(docs: DataFrame, text_col: str = "text", sample: int = 4000, id_col: str = "doc_id") -> Scorer | None:
     """Learn from all votes, then train on about ``sample`` random texts; ``None`` for an empty table.
 
     The Spark driver gets one count for each combination of votes, and the sample's
     feature vectors in half precision.
     """
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Drawn by id and text, if there are ids, so that copies of a text aren't all drawn with it.
+    mark = F.xxhash64(text_col, *([id_col] if id_col in docs.columns else []))
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), mark.alias("mark"))
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +157,7 @@ def learn(docs: DataFrame, text_col: str = "text", sample: int = 4000) -> Scorer
                 kinds, counts = np.unique(features(data, edges)[0], axis=0, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in kinds], pa.binary()), pa.array(counts)], names=["votes", "n"])
 
-    seen = texts.mapInArrow(voted, "votes binary, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).sort("votes").collect()
+    seen = texts.select("text").mapInArrow(voted, "votes binary, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).sort("votes").collect()
     if not seen:
         return None
     good = agreement(np.array([list(r["votes"]) for r in seen]), np.array([r["n"] for r in seen], float))
@@ -167,8 +169,8 @@ def learn(docs: DataFrame, text_col: str = "text", sample: int = 4000) -> Scorer
                 votes, vectors = features(data, edges)
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in m], pa.binary()) for m in (votes, vectors.astype(np.float16))], names=["votes", "vector"])
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    rows = texts.where(draw <= sample / sum(r["n"] for r in seen)).mapInArrow(drawn, "votes binary, vector binary").collect()
+    draw = F.pmod("mark", F.lit(1 << 30)) / (1 << 30)
+    rows = texts.where(draw <= sample / sum(r["n"] for r in seen)).select("text").mapInArrow(drawn, "votes binary, vector binary").collect()
     rows.sort(key=lambda r: (bytes(r["votes"]), bytes(r["vector"])))
     if not rows:
         return Scorer(np.zeros(BUCKETS, np.float32), 0.0)

@@ -172,10 +172,20 @@ def test_notice_inside_articles(spark):
     assert got == {i: f"Summary\n\ntext {i} {passage}" if i < 30 else f"text {i}\n\n{notice}" for i in range(33)}
 
 
+def test_names_that_only_hold_a_mark_keep_their_text():
+    text = lambda page: [b for blocks in pages.page_blocks(page)[:2] for b in blocks]
+    page = "<h2 id='related-work'>a</h2><h2 id='search'>b</h2><p id='notice-of-meeting'>c</p><section class='social-history'>d</section><p data-id='share-3'>e</p>"
+    assert text(page) == list("abcde")
+    assert text("a<svg width='1'/><p>b<svg><path/>x</svg></p>") == ["a", "b"]
+    assert text("<div class='cookie-notice'>x</div><div id='site-footer'>x</div><div class='related-posts'>x</div>a") == ["a"]
+    assert text("<article>" + "<p>word</p>" * 50_000 + "</article>") == ["word"] * 50_000
+
+
 def test_marked_elements_end_where_html_ends_them():
     text = lambda page: [b for blocks in pages.page_blocks(page)[:2] for b in blocks]
     assert text("<div class='content has-sidebar'>a</div><article class='post share-enabled'>b</article>") == ["b", "a"]
     assert text("<article class='comment'>a</article><div class='post comments'>b</div>") == ["a"]
+    assert text("<article>a</article><article class='comment'>x</article>b") == ["a", "b"]
     assert text("<p class='notice'>x<p>a<p class=ad>x <b>y</b><div>b</div>") == ["a", "b"]
     assert text("<div><p class='notice'>x</div>a") == ["a"]
     assert text("<ul><li class='promo'>x<ul><li>y<li>z</ul>x<li>a<li class=ad>x</ul>b") == ["a", "b"]
