@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Rounds over the active groups after which a fit counts as failed.
-MAX_ROUNDS = 200_000
+MAX_ROUNDS = 50_000
 
 
 @dataclass
@@ -34,12 +34,12 @@ def eigen_blocks(gram: np.ndarray, groups: np.ndarray) -> list[Block]:
 
 
 def descend(gram: np.ndarray, q: np.ndarray, blocks: list[Block], penalty: float, start: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
-    """The optimum, from ``start``. Steps end when none changes a gradient by ``tolerance`` of the penalty or of ``max|q|``."""
+    """The optimum, from ``start``; without a penalty, the least-squares solution of least norm. Steps end when none changes a gradient by ``tolerance`` of the penalty or of ``max|q|``."""
+    if penalty == 0:
+        return np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ q
     x = np.array(start, dtype=float)
     left = q - gram @ x
     small = tolerance * max(penalty, 1e-3 * float(np.max(np.abs(q), initial=0.0)))
-    if small == 0:
-        return np.zeros_like(x)
 
     def step(block: Block) -> float:
         rows = block.rows
@@ -54,11 +54,10 @@ def descend(gram: np.ndarray, q: np.ndarray, blocks: list[Block], penalty: float
         return size * block.top
 
     sound = [b for b in blocks if b.top > 0]
+    active: list[Block] = []
     for _ in range(MAX_ROUNDS):
-        if max(map(step, sound), default=0.0) <= small:
-            return x
-        active = [b for b in sound if np.any(x[b.rows])]
-        for _ in range(MAX_ROUNDS):
-            if max(map(step, active), default=0.0) <= small:
-                break
+        if max(map(step, active), default=0.0) <= small:
+            if max(map(step, sound), default=0.0) <= small:
+                return x
+            active = [b for b in sound if np.any(x[b.rows])]
     raise RuntimeError(f"the fit at penalty {penalty:g} did not settle")

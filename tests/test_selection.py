@@ -196,3 +196,23 @@ def test_partial_refits_have_a_target_for_each_group(spark, data_root, scratch):
 def test_shared_target_is_unchanged(spark, data_root):
     folder = f"{data_root}/sf0.001"
     assert block_solve(spark, folder).count() == group_shrink(spark, folder).count()
+
+
+@pytest.mark.parametrize("run_id", [1001, 1002])
+def test_fits_with_loose_tolerances_return_the_optimum(spark, data_root, run_id):
+    from grouse.queries.dense import dense_input
+    from grouse.queries.dense_fits import fit_dense_text
+    from grouse.session import read_table
+    from grouse.sources.tables import settings_row
+
+    folder = f"{data_root}/sf0.001"
+    penalty = settings_row(read_table(spark, folder, "fit_params"), run_id)["lambda"]
+    data = dense_input(spark, folder)
+    fit = fit_dense_text(spark, folder, run_id=run_id).join(data.columns, "col_id").toPandas()
+    a, x = np.stack(fit["values"]).T, fit["coef"].to_numpy()
+    left = a.T @ (np.array(data.response) - a @ x)
+    for g in set(fit["group_id"]):
+        own = (fit["group_id"] == g).to_numpy()
+        norm = np.linalg.norm(x[own])
+        gap = np.linalg.norm(left[own] - penalty * x[own] / norm) if norm else np.linalg.norm(left[own]) - penalty
+        assert gap <= 1e-3 * penalty
