@@ -204,8 +204,8 @@ def test_distributed_history_runs_to_convergence_by_default(spark, data_root, sc
 
 def test_distributed_plan_gives_the_same_dense_and_sparse_fits(spark, data_root):
     d = f"{data_root}/sf0.001"
-    for job, key in [(dense_fits.fit_dense_text, "col_id"), (sparse.fit_sparse_cells, "feature_id")]:
-        a = {r[key]: r.coef for r in job(spark, d, run_id=1021, plan="summary").collect()}
+    for job, key, options in [(dense_fits.fit_dense_text, "col_id", {"exact": False}), (sparse.fit_sparse_cells, "feature_id", {})]:
+        a = {r[key]: r.coef for r in job(spark, d, run_id=1021, plan="summary", **options).collect()}
         b = {r[key]: r.coef for r in job(spark, d, run_id=1021, plan="distributed").collect()}
         assert set(a) == set(b)
         scale = max(1e-12, max(abs(v) for v in a.values()))
