@@ -11,15 +11,15 @@ is predicted from the counts of all other words, as if it came last.
 The mixed bits say how likely a spelling is. How often a word itself occurred refines
 that: an absolute discount ``d`` is taken from every known word's count and given to all
 spellings, so ``P(w) = (max(c - d, 0) + d V P_bits(w)) / N``, which sums to one over all
-words. Each language refines that in turn by its own counts, and a text is scored by the
-mixture of all languages, which its own words weigh as it goes on. The counts are those of the whole corpus and stay in Spark tables, joined to the
+words. The counts are those of the whole corpus and stay in Spark tables, joined to the
 words by shuffles; only the bit tables, whose size has a bound, are broadcast.
 
 These contexts begin with the word, so every distinct word is spelled once, however often it occurs.
 
 Which word comes next also depends on the words before it. Words are dealt to classes by
-a hash, and for every word of the running text the bits of its class are mixed in the same way
-from three hashed contexts: the text's language, the word before, and the two words before.
+the language they were learnt in and a hash; those seen at most once have classes of their own, as new
+words will. For every word of the running text the bits of its class are mixed in the same way
+from three hashed contexts: the languages of the last three words, the word before, and the two words before.
 Then ``P(w | before) = P(class | before) P(w) / P(class)``, where the last two come from the
 word chances above. A text counts as the mixture of this and of its words in any order.
 """
@@ -31,7 +31,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +39,15 @@ from grouse.llm.buffers import IS_BLANK, LOWER, slices
 from grouse.llm.common import stored
 
 #: Bytes that the contexts look back in the word; the last one sees all of it.
-ORDERS = (1, 2, 3, 5, 255)
+ORDERS = (1, 2, 4, 255)
 GATES, STEPS = 16, 33
 #: Each table has ``2 ** TABLE_BITS`` places for each of the two values of a bit.
 TABLE_BITS = 20
 #: Tasks fill tables of their own, which are then added: one for so many words, and a few at least.
 LEARNER_WORDS, LEARNERS = 500_000, 4
 BLOCK_BYTES = 16_000_000
-#: Bits of a word's class, and places of the tables for the words before, as for ``TABLE_BITS``.
-CLASS_BITS, ORDER_CONTEXTS, ORDER_TABLE_BITS = 12, 3, 21
+#: Bits of a word's language and of its whole class, and places of the tables for the words before, as for ``TABLE_BITS``.
+LANGUAGE_BITS, CLASS_BITS, ORDER_CONTEXTS, ORDER_TABLE_BITS = 6, 11, 3, 21
 #: Blocks of text for each task that learns the order of words, and running words coded at a time.
 LEARNER_BLOCKS, RUN_WORDS = 8, 1 << 16
 #: Share of the mixture that counts a text's words in any order.
@@ -108,7 +107,7 @@ def coded(words: pa.Array) -> Iterator[Bits]:
 
 
 def word_codes(words: pa.Array) -> np.ndarray:
-    """A hash of 32 bits for each word; its first ``CLASS_BITS`` are the word's class."""
+    """A hash of 32 bits for each word."""
     words = words.cast(pa.large_binary())
     edges = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8)
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
@@ -120,21 +119,23 @@ def word_codes(words: pa.Array) -> np.ndarray:
     return ((found ^ (found >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)).astype(np.uint32)
 
 
-def in_order(codes: np.ndarray, ends: np.ndarray, language: np.ndarray) -> Iterator[Bits]:
+def in_order(codes: np.ndarray, ends: np.ndarray) -> Iterator[Bits]:
     """All bits of the classes of running words, a run for each bit of some words.
 
-    ``codes`` are the texts' words and ends one after the other, ``ends`` where each text stops,
-    ``language`` a number for each text. No context reaches into the text before.
+    ``codes`` are the texts' words and ends one after the other, ``ends`` where each text stops.
+    No context reaches into the text before.
     """
     if not len(codes):
         return
     first = np.concatenate([[0], ends[:-1]])
     stop = codes[-1]
-    one, two = np.roll(codes, 1), np.roll(codes, 2)
-    one[first] = two[first] = stop
-    two[np.minimum(first + 1, len(codes) - 1)] = stop
-    spoken = np.repeat(language.astype(np.uint32) + np.uint32(1), np.diff(ends, prepend=0))
-    contexts = np.stack([spoken * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + np.uint32(1), (two * np.uint32(0x2F0B4C47) ^ one) * np.uint32(0x165667B1) + np.uint32(2)])
+    before = np.stack([np.roll(codes, k + 1) for k in range(3)])
+    for k in range(3):
+        before[k:, np.minimum(first + k, ends - 1)] = stop
+    one, two = before[:2]
+    spoken = before >> np.uint32(32 - LANGUAGE_BITS)
+    spoken = (spoken[0] << np.uint32(2 * LANGUAGE_BITS)) + (spoken[1] << np.uint32(LANGUAGE_BITS)) + spoken[2]
+    contexts = np.stack([(spoken + np.uint32(1)) * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + np.uint32(1), (two * np.uint32(0x2F0B4C47) ^ one) * np.uint32(0x165667B1) + np.uint32(2)])
     for at in range(0, len(codes), RUN_WORDS):
         word, seen = np.arange(at, min(at + RUN_WORDS, len(codes))), contexts[:, at : at + RUN_WORDS]
         group = codes[at : at + RUN_WORDS] >> np.uint32(32 - CLASS_BITS)
@@ -196,7 +197,7 @@ class Mixer:
                 part = slice(first, first + step)
                 gate, rows = gates[part], [x[part] for x in inputs]
                 mix = self._mixed(rows, gate)
-                error = bits.bit[part] - _squash(mix)
+                error = bits.bit[part].astype(np.float32) - _squash(mix)
                 seen = np.maximum(np.bincount(gate, minlength=GATES), 1)
                 for weight, row in zip(self.weights, rows):
                     weight += rate * np.bincount(gate, error * row, GATES) / seen
@@ -210,7 +211,7 @@ class Mixer:
     def cost(self, chances: np.ndarray, runs: Iterator[Bits], n: int) -> np.ndarray:
         """Bits that each of ``n`` words takes."""
         centre = _squash(np.linspace(-12, 12, STEPS))[None, :]
-        refined = ((self.outcomes[:, :, 1] + 20 * centre) / (self.outcomes.sum(axis=2) + 20)).reshape(-1)
+        refined = ((self.outcomes[:, :, 1] + 20 * centre) / (self.outcomes.sum(axis=2) + 20)).reshape(-1).astype(np.float32)
         total = np.zeros(n)
         for bits in runs:
             inputs = [table.take(places.astype(np.intp)) for table, places in zip(chances, bits.places)]
@@ -218,7 +219,7 @@ class Mixer:
             mix = self._mixed(inputs, gate)
             spot = (mix + 12) * ((STEPS - 1) / 24)
             low = np.minimum(spot.astype(np.intp), STEPS - 2)
-            share, cell = spot - low, gate * STEPS + low
+            share, cell = spot - low.astype(np.float32), gate * STEPS + low
             chance = ((1 - share) * refined.take(cell) + share * refined.take(cell + 1) + _squash(mix)) / 2
             taken = np.log2(np.where(bits.bit == 1, chance, 1 - chance))
             if bits.gate is None:
@@ -228,14 +229,13 @@ class Mixer:
         return total
 
 
-def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col: str, languages: list[str]) -> DataFrame:
+def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col: str) -> DataFrame:
     """Texts as numbered words, some megabytes of text to a row.
 
     ``words`` are the row's distinct words, lower-cased in A-Z, with the text's end first;
-    ``trained`` is how often each occurs in texts that are not held out, by language, those of
-    no language of the list last; ``tokens`` are the
-    texts' words as little-endian 32-bit places in ``words``, ``ends`` where each text ends there,
-    ``langs`` each text's place in the list of languages.
+    ``trained`` is how often each occurs in texts that are not held out, and
+    ``spoken`` a number for the language of one of them, 0 for none; ``tokens`` are the
+    texts' words as little-endian 32-bit places in ``words``, ``ends`` where each text ends there.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,11 +258,13 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
                 inner[ends - 1] = False
                 tokens[inner] = own.indices.to_numpy() + 1
                 held = batch.column(2).slice(at, len(edges) - 1)
-                place = pc.fill_null(pc.index_in(batch.column(3).slice(at, len(held)), pa.array(languages, pa.string())), classes - 1).to_numpy()
-                kept = np.where(held.to_numpy(zero_copy_only=False), classes, place)
+                kept = ~held.to_numpy(zero_copy_only=False)
                 words = pa.concat_arrays([pa.array([TEXT_END], pa.binary()), own.dictionary])
-                cell = tokens * np.int64(classes + 1) + np.repeat(kept, np.diff(ends, prepend=0))
-                trained = np.bincount(cell, minlength=len(words) * (classes + 1)).reshape(-1, classes + 1)[:, :classes]
+                size = np.diff(ends, prepend=0)
+                learnt = tokens[np.repeat(kept, size)]
+                trained = np.bincount(learnt, minlength=len(words))
+                spoken = np.zeros(len(words), np.int32)
+                spoken[learnt] = np.repeat(batch.column(3).slice(at, len(held)).to_numpy()[kept], size[kept])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([number]),
@@ -270,24 +272,25 @@ def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col:
                         pa.ListArray.from_arrays([0, len(held)], held),
                         pa.ListArray.from_arrays([0, len(held)], pa.array(ends.astype(np.int64))),
                         pa.ListArray.from_arrays([0, len(held)], pa.array(np.diff(edges))),
-                        pa.ListArray.from_arrays([0, len(held)], pa.array(place.astype(np.int32))),
                         pa.array([tokens.tobytes()], pa.binary()),
                         pa.ListArray.from_arrays([0, len(words)], words),
-                        pa.ListArray.from_arrays([0, len(words)], pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * classes, pa.array(trained.reshape(-1)))),
+                        pa.ListArray.from_arrays([0, len(words)], pa.array(trained)),
+                        pa.ListArray.from_arrays([0, len(words)], pa.array(spoken)),
                     ],
-                    names=["block", "doc_ids", "held_out", "ends", "sizes", "langs", "tokens", "words", "trained"],
+                    names=["block", "doc_ids", "held_out", "ends", "sizes", "tokens", "words", "trained", "spoken"],
                 )
                 number += 1
 
-    classes = len(languages) + 1
     kind = dict(docs.dtypes)[id_col]
-    schema = f"block bigint, doc_ids array<{kind}>, held_out array<boolean>, ends array<bigint>, sizes array<bigint>, langs array<int>, tokens binary, words array<binary>, trained array<array<bigint>>"
-    return docs.select(id_col, text_col, held_col, F.col(lang_col).cast("string")).mapInArrow(run, schema)
+    # Languages are dealt to a fixed number of places by a hash, however many there are.
+    spoken_in = F.coalesce(F.crc32(F.col(lang_col).cast("string").cast("binary")) % ((1 << LANGUAGE_BITS) - 1) + 1, F.lit(0))
+    schema = f"block bigint, doc_ids array<{kind}>, held_out array<boolean>, ends array<bigint>, sizes array<bigint>, tokens binary, words array<binary>, trained array<bigint>, spoken array<int>"
+    return docs.select(id_col, text_col, held_col, spoken_in.cast("int")).mapInArrow(run, schema)
 
 
 def _learn_bits(known: DataFrame, size: int) -> tuple[np.ndarray, Mixer]:
     """Tables and mixer from all ``size`` words of ``known(word)``."""
-    known = known.select("word").coalesce(max(LEARNERS, size // LEARNER_WORDS))
+    known = known.select("word").coalesce(max(LEARNERS, size // LEARNER_WORDS)).sortWithinPartitions("word")
     return _learn(known, len(ORDERS), TABLE_BITS, lambda batch: coded(batch.column(0)), rate=0.02, step=8192)
 
 
@@ -295,12 +298,12 @@ def _learn_order(texts: DataFrame) -> tuple[np.ndarray, Mixer]:
     """Tables and mixer from the running words of all texts that are not held out."""
 
     def runs(batch: pa.RecordBatch) -> Iterator[Bits]:
-        for tokens, ends, held, langs, words in zip(*batch.columns):
+        for tokens, ends, held, codes in zip(*batch.columns):
             size, kept = np.diff(ends.values.to_numpy(), prepend=0), ~held.values.to_numpy(zero_copy_only=False)
-            codes = word_codes(words.values)[np.frombuffer(tokens.as_buffer(), "<u4")[np.repeat(kept, size)]]
-            yield from in_order(codes, np.cumsum(size[kept]), langs.values.to_numpy()[kept])
+            running = np.frombuffer(codes.as_buffer(), "<u4")[np.frombuffer(tokens.as_buffer(), "<u4")[np.repeat(kept, size)]]
+            yield from in_order(running, np.cumsum(size[kept]))
 
-    rows = texts.select("tokens", "ends", "held_out", "langs", "words").coalesce(max(LEARNERS, texts.count() // LEARNER_BLOCKS))
+    rows = texts.select("tokens", "ends", "held_out", "codes").coalesce(max(LEARNERS, texts.count() // LEARNER_BLOCKS))
     return _learn(rows, ORDER_CONTEXTS, ORDER_TABLE_BITS, runs, rate=0.2, step=4096)
 
 
@@ -354,107 +357,91 @@ def _discount(ones: int, twos: int) -> float:
     return min(0.95, max(0.1, ones / (ones + 2 * twos))) if ones else 0.1
 
 
-def word_chances(by: np.ndarray, bits: np.ndarray, sizes: list[list[int]]) -> list[np.ndarray]:
-    """Log10 chance of each word in the whole corpus and in each language that has any.
+def word_chances(c: np.ndarray, bits: np.ndarray, n: int, distinct: int, discount: float) -> np.ndarray:
+    """Log10 chance of words that occur ``c`` times among ``n`` tokens, and take ``bits`` to spell.
 
-    ``by`` are the words' counts, a row for each language; ``sizes`` are the tokens, the distinct
-    words, and those seen once and twice, of the corpus and of each language. Without a
-    corpus the spelling alone counts.
+    ``distinct`` words have a count. Without tokens the spelling alone counts.
     """
-    spelling, found = -bits / np.log2(10), []
-    for own, (n, v, ones, twos) in zip([by.sum(axis=0), *by], sizes):
-        if n:
-            d = _discount(ones, twos)
-            rest = np.log10(d * v / n) + (found[0] if found else spelling)
-            counted = np.where(own > 0, np.log(np.maximum(own - d, 1e-300) / n), -np.inf)
-            found.append(np.logaddexp(counted, rest * LN10) / LN10)
-    return found or [spelling]
-
+    spelling = -bits / np.log2(10)
+    if not n:
+        return spelling
+    counted = np.where(c > 0, np.log(np.maximum(c - discount, 1e-300) / n), -np.inf)
+    return np.logaddexp(counted, (np.log10(discount * distinct / n) + spelling) * LN10) / LN10
 
-def class_chances(by: np.ndarray, kinds: np.ndarray, spelled: np.ndarray, sizes: list[list[int]]) -> list[np.ndarray]:
-    """Log10 of the summed ``word_chances`` of all words of each class.
 
-    ``by`` and ``kinds`` are the counts of the class's words and how many words they are, in the whole
-    corpus and in each language; ``spelled`` is what the spelling gives the words that occur. All
-    other spellings are dealt to the classes evenly.
-    """
-    found = [spelled + max(0.0, 1 - spelled.sum()) / len(spelled)]
-    for own, words, (n, v, ones, twos) in zip(by, kinds, sizes):
-        if n:
-            d = _discount(ones, twos)
-            found.append((own - d * words) / n + d * v / n * found[min(1, len(found) - 1)])
-    return [np.log10(x) for x in found[1:]]
-
-
-def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_languages: int = 16) -> DataFrame:
+def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Score every text by a model of those for which ``held_col`` is false.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and the text's end), ``n_known`` (those that
     occur in texts learnt from), ``train_tokens`` (all tokens learnt from), ``base_score`` (log10
     probability by smoothed word counts), ``score`` (by the model) and ``bits_per_byte``. A null text
-    counts as empty: its end alone. Repeated rows each count and are each scored. The most
-    frequent ``max_languages`` languages get word counts of their own; no text's own
-    language is an input of its score.
+    counts as empty: its end alone. Repeated rows each count and are each scored. ``lang_col`` may be null;
+    that of a held-out text is never read, nor is a text's own language an input of its score. If all texts are held
+    out, the spelling alone decides. An empty table gives an empty one; other columns are ignored.
     """
     spark = docs.sparkSession
-    named = docs.where(f"{lang_col} is not null and not {held_col}").groupBy(F.col(lang_col).cast("string").alias("lang")).count()
-    languages = [r["lang"] for r in named.orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
-    texts = stored(blocks(docs, id_col, text_col, held_col, lang_col, languages), "text-blocks")
-    seen = texts.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "x")).select("block", "place", F.col("x.words").alias("word"), F.col("x.trained").alias("trained"))
-    parts = [F.sum(F.col("trained")[k]) for k in range(len(languages) + 1)]
-    counts = stored(seen.groupBy("word").agg(F.array(*parts).alias("by")).withColumn("c", F.aggregate("by", F.lit(0).cast("bigint"), lambda a, x: a + x)), "word-counts")
-    of = lambda n: [F.coalesce(F.sum(n), F.lit(0)), F.count(F.when(n > 0, 1)), F.count(F.when(n == 1, 1)), F.count(F.when(n == 2, 1))]
-    sizes = np.array(counts.agg(*of(F.col("c")), *(x for k in range(len(languages)) for x in of(F.col("by")[k]))).first()).reshape(-1, 4).tolist()
-    total, kinds = sizes[0][:2]
+    texts = stored(blocks(docs, id_col, text_col, held_col, lang_col), "text-blocks")
+    seen = texts.select(F.explode(F.arrays_zip("words", "trained", "spoken")).alias("x"))
+    # A word's language is that of the texts in which it is most frequent.
+    vote = F.col("x.trained") * (1 << LANGUAGE_BITS) + F.col("x.spoken")
+    counts = stored(seen.groupBy(F.col("x.words").alias("word")).agg(F.sum("x.trained").alias("c"), F.max(vote).alias("vote")), "word-counts")
+    total, kinds, ones, twos = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
+    discount = _discount(ones, twos)
     tables, mixer = _learn_bits(counts.where("c > 0"), kinds)
     model = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
-    tables, mixer = _learn_order(texts)
-    order = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = model.value[1].bits(model.value[0], batch.column(0)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits), pa.array(word_codes(batch.column(0)).view(np.int32))], names=["word", "by", "bits", "code"])
-
-    scored = stored(counts.select("word", "by").mapInArrow(spelled, "word binary, by array<bigint>, bits float, code int"), "spelled-words")
-    every = F.aggregate("by", F.lit(0).cast("bigint"), lambda a, x: a + x)
-    of_class = [x for n in [every, *(F.col("by")[k] for k in range(len(languages) + 1))] for x in (F.sum(n), F.count(F.when(n > 0, 1)))]
-    in_class = np.zeros((1 << CLASS_BITS, 2 * len(languages) + 5))
-    for r in scored.groupBy(F.shiftrightunsigned("code", 32 - CLASS_BITS)).agg(F.sum(F.pow(F.lit(2.0), -F.col("bits"))), *of_class).collect():
-        in_class[r[0]] = r[1:]
-    of_classes = class_chances(in_class[:, 1::2].T, in_class[:, 2::2].T, in_class[:, 0], sizes)
-    spoken = np.array([k for k, (n, *_) in enumerate(sizes[1:]) if n])
-    # A text may be like the whole corpus or like one language, by their shares of its tokens.
-    weights = np.array([0.1] + [0.9 * n / max(sum(x[0] for x in sizes[1:]), 1) for n, *_ in sizes[1:] if n])
-    found = seen.select("block", "place", "word").join(scored, "word").select("block", "place", "by", "bits", "code")
-
-    def summed(_: tuple[pa.Scalar, ...], words: pa.Table, rows: pa.Table) -> pa.Table:
+            words, c = batch.column(0), batch.column(1).to_numpy()
+            chance = word_chances(c, model.value[1].bits(model.value[0], words), total, kinds, discount)
+            spoken = np.where(c > 1, batch.column(2).to_numpy() % (1 << LANGUAGE_BITS), 0).astype(np.uint32)
+            codes = (spoken << np.uint32(32 - LANGUAGE_BITS)) | (word_codes(words) >> np.uint32(LANGUAGE_BITS))
+            yield pa.RecordBatch.from_arrays([words, batch.column(1), pa.array(chance.astype(np.float32)), pa.array(codes.view(np.int32))], names=["word", "c", "chance", "code"])
+
+    scored = stored(counts.mapInArrow(spelled, "word binary, c bigint, chance float, code int"), "spelled-words")
+    # The chance of a class is that of its known words; what all other words have goes to the classes of rare ones.
+    of_class = np.zeros(1 << CLASS_BITS)
+    for r in scored.where("c > 0").groupBy(F.shiftrightunsigned("code", 32 - CLASS_BITS)).agg(F.sum(F.pow(F.lit(10.0), "chance"))).collect():
+        of_class[r[0]] = r[1]
+    rare = 1 << (CLASS_BITS - LANGUAGE_BITS)
+    of_class[:rare] += max(1 - of_class.sum(), 1e-9) / rare
+    of_class = np.log10(np.maximum(of_class, 1e-300))
+
+    def gathered(_: tuple[pa.Scalar, ...], words: pa.Table, rows: pa.Table) -> pa.Table:
         order_of = np.argsort(words["place"].to_numpy())
-        by = words["by"].combine_chunks().flatten().to_numpy().reshape(len(order_of), -1)[order_of].T
-        c = by.sum(axis=0)
-        chance = word_chances(by, words["bits"].to_numpy()[order_of].astype(float), sizes)
+        c, chance, codes = (words[k].to_numpy()[order_of] for k in ("c", "chance", "code"))
+        codes = codes.view(np.uint32)
+        within = np.minimum(chance - of_class[codes >> np.uint32(32 - CLASS_BITS)], 0)
         base = np.log10((c + 0.5) / (total + 0.5 * (kinds + 1)))
         row = rows.slice(0, 1)
         tokens = np.frombuffer(row["tokens"][0].as_buffer(), "<u4")
-        names, held, ends, lengths = (row[k].chunk(0).flatten() for k in ("doc_ids", "held_out", "ends", "sizes"))
-        edges = np.concatenate([[0], ends.to_numpy()])
-        n = np.diff(edges)
-        of = lambda values: np.add.reduceat(values[tokens], edges[:-1])
-        each = np.stack([of(x) for x in chance]) * LN10 + np.log(weights / weights.sum())[:, None]
-        model_score = np.logaddexp.reduce(each, axis=0) / LN10
-        if total:
-            # The language whose words suit the text best is chosen once, at the price of its share.
-            best = each[1:].argmax(axis=0)
-            codes = words["code"].to_numpy()[order_of].view(np.uint32)
-            within = np.stack([x - y[codes >> np.uint32(32 - CLASS_BITS)] for x, y in zip(chance[1:], of_classes[1:])])
-            taken = order.value[1].cost(order.value[0], in_order(codes[tokens], edges[1:], spoken[best]), len(tokens))
-            running = np.add.reduceat(within[np.repeat(best, n), tokens] - taken * np.log10(2), edges[:-1]) + np.log10(weights[1:] / weights.sum())[best]
-            model_score = np.logaddexp((model_score + np.log10(ANY_ORDER)) * LN10, (running + np.log10(1 - ANY_ORDER)) * LN10) / LN10
-        per_byte = -model_score * LN10 / np.log(2) / (lengths.to_numpy() + 1)
-        columns = [names, held, n, of((c > 0).astype(np.int64)), np.full(len(n), total, np.int64), of(base), model_score, per_byte]
-        return pa.table(dict(zip(fields, map(pa.array, columns))))
+        starts = np.concatenate([[0], row["ends"].chunk(0).flatten().to_numpy()[:-1]])
+        sums = {"known": (c > 0).astype(np.int64), "base": base, "any_order": chance.astype(float), "within": within}
+        of = {k: pa.array([np.add.reduceat(x[tokens], starts)]) for k, x in sums.items()}
+        return pa.table({k: row[k] for k in kept} | {"codes": pa.array([codes.tobytes()], pa.binary())} | of)
+
+    kept = ["doc_ids", "held_out", "ends", "sizes", "tokens"]
+    kind = dict(docs.dtypes)[id_col]
+    places = texts.select("block", F.posexplode("words").alias("place", "word"))
+    found = places.join(scored, "word").select("block", "place", "c", "chance", "code").groupBy("block")
+    schema = f"doc_ids array<{kind}>, held_out array<boolean>, ends array<bigint>, sizes array<bigint>, tokens binary, codes binary, known array<bigint>, base array<double>, any_order array<double>, within array<double>"
+    running = stored(found.cogroup(texts.select(F.col("block").alias("of_block"), *kept).groupBy("of_block")).applyInArrow(gathered, schema), "running-words")
+    tables, mixer = _learn_order(running)
+    order = spark.sparkContext.broadcast((expected(tables, own=False), mixer))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                row = {k: batch.column(k)[at] for k in batch.schema.names}
+                ends, sizes, known, base, model_score, within = (row[k].values.to_numpy() for k in ("ends", "sizes", "known", "base", "any_order", "within"))
+                if total:
+                    codes = np.frombuffer(row["codes"].as_buffer(), "<u4")[np.frombuffer(row["tokens"].as_buffer(), "<u4")]
+                    taken = order.value[1].cost(order.value[0], in_order(codes, ends), len(codes))
+                    in_turn = within - np.add.reduceat(taken, np.concatenate([[0], ends[:-1]])) * np.log10(2)
+                    model_score = np.logaddexp((model_score + np.log10(ANY_ORDER)) * LN10, (in_turn + np.log10(1 - ANY_ORDER)) * LN10) / LN10
+                per_byte = -model_score * LN10 / np.log(2) / (sizes + 1)
+                columns = [row["doc_ids"].values, row["held_out"].values, np.diff(ends, prepend=0), known, np.full(len(ends), total, np.int64), base, model_score, per_byte]
+                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=fields)
 
     fields = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-    schema = f"doc_id {dict(docs.dtypes)[id_col]}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double"
-    ordered = texts.select(F.col("block").alias("of_block"), "doc_ids", "held_out", "ends", "sizes", "tokens")
-    return found.groupBy("block").cogroup(ordered.groupBy("of_block")).applyInArrow(summed, schema)
+    return running.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double")

@@ -137,6 +137,20 @@ def test_shuffled_words_score_lower(spark):
     assert all(got[i].score > got[i + 1].score + 5 for i in range(300, 340, 2))
 
 
+def test_held_out_texts_and_missing_languages_change_no_score(spark):
+    rng = random.Random(6)
+    schema = "doc_id int, text string, lang string, held boolean, c string"
+    rows = [(i, sentences(("en", "fr")[i % 2], 30, rng), ("en", "fr")[i % 2], i % 5 == 1, "x") for i in range(100)]
+    scores = lambda rows: {r.doc_id: r.score for r in mixing.score(spark.createDataFrame(rows, schema).coalesce(1), "held").collect()}
+    first = scores(rows)
+    more = scores(rows + [(i, "zebra quokka " * 40 + sentences("fr", 30, rng), "de", True, None) for i in range(100, 130)])
+    assert all(abs(first[i] - more[i]) < 1e-6 for i in first)
+    unlabelled = scores([(i, text, None, held, None) for i, text, _, held, _ in rows])
+    assert all(math.isfinite(x) and x < 0 for x in unlabelled.values())
+    held = scores([(i, text, lang, True, None) for i, text, lang, _, _ in rows])
+    assert len(held) == 100 and all(math.isfinite(x) and x < 0 for x in held.values())
+
+
 def test_article_and_repeated_runs(spark):
     notice = "this site would like to store small files on your device"
     html = [
