@@ -45,11 +45,12 @@ GATES, STEPS = 16, 33
 TABLE_BITS = 20
 #: Tasks fill tables of their own, which are then added: one for so many words, and a few at least.
 LEARNER_WORDS, LEARNERS = 500_000, 4
-BLOCK_BYTES = 16_000_000
+#: Text split into words at a time, and text that shares one list of words.
+SPLIT_BYTES, BLOCK_BYTES = 8_000_000, 32_000_000
 #: Bits of a word's language and of its whole class, and places of the tables for the words before, as for ``TABLE_BITS``.
 LANGUAGE_BITS, CLASS_BITS, ORDER_CONTEXTS, ORDER_TABLE_BITS = 6, 11, 3, 21
 #: Blocks of text for each task that learns the order of words, and running words coded at a time.
-LEARNER_BLOCKS, RUN_WORDS = 8, 1 << 16
+LEARNER_BLOCKS, RUN_WORDS = 4, 1 << 16
 #: Share of the mixture that counts a text's words in any order.
 ANY_ORDER = 0.1
 #: Byte that ends a word, and the token that ends a text.
@@ -127,17 +128,17 @@ def in_order(codes: np.ndarray, ends: np.ndarray) -> Iterator[Bits]:
     """
     if not len(codes):
         return
-    first = np.concatenate([[0], ends[:-1]])
-    stop = codes[-1]
-    before = np.stack([np.roll(codes, k + 1) for k in range(3)])
-    for k in range(3):
-        before[k:, np.minimum(first + k, ends - 1)] = stop
-    one, two = before[:2]
-    spoken = before >> np.uint32(32 - LANGUAGE_BITS)
-    spoken = (spoken[0] << np.uint32(2 * LANGUAGE_BITS)) + (spoken[1] << np.uint32(LANGUAGE_BITS)) + spoken[2]
-    contexts = np.stack([(spoken + np.uint32(1)) * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + np.uint32(1), (two * np.uint32(0x2F0B4C47) ^ one) * np.uint32(0x165667B1) + np.uint32(2)])
+    stop, reach = codes[-1], np.full(len(codes), 3, np.uint8)
+    for k in (2, 1, 0):
+        reach[np.minimum(np.concatenate([[0], ends[:-1]]) + k, ends - 1)] = k
+    padded = np.concatenate([np.full(3, stop), codes])
     for at in range(0, len(codes), RUN_WORDS):
-        word, seen = np.arange(at, min(at + RUN_WORDS, len(codes))), contexts[:, at : at + RUN_WORDS]
+        word = np.arange(at, min(at + RUN_WORDS, len(codes)))
+        one, two, three = (np.where(reach[word] > k, padded[word + 2 - k], stop) for k in range(3))
+        spoken = np.zeros_like(one)
+        for before in (one, two, three):
+            spoken = (spoken << np.uint32(LANGUAGE_BITS)) + (before >> np.uint32(32 - LANGUAGE_BITS))
+        seen = np.stack([(spoken + np.uint32(1)) * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + np.uint32(1), (two * np.uint32(0x2F0B4C47) ^ one) * np.uint32(0x165667B1) + np.uint32(2)])
         group = codes[at : at + RUN_WORDS] >> np.uint32(32 - CLASS_BITS)
         for k in range(CLASS_BITS):
             node = np.uint32(1 << k) | (group >> np.uint32(CLASS_BITS - k))
@@ -229,58 +230,71 @@ class Mixer:
         return total
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones, compressed: small numbers take little room."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.BinaryScalar, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``packed`` wrote."""
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
+def _words(data: np.ndarray, edges: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of texts that lie in ``data`` between ``edges``, and how many each text has."""
+    data = LOWER[data]
+    solid = np.concatenate([[False], ~IS_BLANK[data], [False]])
+    inside = np.zeros(len(data) + 1, bool)
+    inside[edges] = True
+    turn = (solid[1:] != solid[:-1]) | inside
+    begins = np.flatnonzero(solid[1:] & turn).astype(np.int32)
+    stops = np.flatnonzero(solid[:-1] & turn).astype(np.int32)
+    offsets = np.append(np.stack([begins, stops], axis=1).reshape(-1), len(data)).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    found = runs.take(pa.array(np.arange(0, len(runs), 2, dtype=np.int32))).dictionary_encode()
+    return found, np.diff(np.searchsorted(begins, edges))
+
+
 def blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, lang_col: str) -> DataFrame:
     """Texts as numbered words, some megabytes of text to a row.
 
     ``words`` are the row's distinct words, lower-cased in A-Z, with the text's end first;
     ``trained`` is how often each occurs in texts that are not held out, and
     ``spoken`` a number for the language of one of them, 0 for none; ``tokens`` are the
-    texts' words as little-endian 32-bit places in ``words``, ``ends`` where each text ends there.
+    texts' words as ``packed`` places in ``words``, ``ends`` where each text ends there.
     """
 
+    def block(number: int, parts: list[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        names, held, langs = (pa.concat_arrays([rows.column(k) for rows, *_ in parts]) for k in (0, 2, 3))
+        size, lengths = (np.concatenate([part[k] for part in parts]) for k in (2, 3))
+        ends = np.cumsum(size + 1)
+        own = pa.chunked_array([found for _, found, *_ in parts]).unify_dictionaries()
+        tokens, inner = np.zeros(ends[-1], np.uint32), np.ones(ends[-1], bool)
+        inner[ends - 1] = False
+        tokens[inner] = np.concatenate([x.indices.to_numpy() for x in own.chunks]) + 1
+        words = pa.concat_arrays([pa.array([TEXT_END], pa.binary()), own.chunk(0).dictionary])
+        kept = ~held.to_numpy(zero_copy_only=False)
+        learnt = tokens[np.repeat(kept, size + 1)]
+        spoken = np.zeros(len(words), np.int32)
+        spoken[learnt] = np.repeat(langs.to_numpy()[kept], size[kept] + 1)
+        lists = {"doc_ids": names, "held_out": held, "ends": ends, "sizes": lengths, "words": words, "trained": np.bincount(learnt, minlength=len(words)), "spoken": spoken}
+        columns = {k: pa.ListArray.from_arrays([0, len(x)], x if isinstance(x, pa.Array) else pa.array(x)) for k, x in lists.items()}
+        return pa.RecordBatch.from_pydict({"block": pa.array([number]), "tokens": pa.array([packed(tokens)], pa.binary())} | columns).select(fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for at, data, edges in slices(batch.column(1), BLOCK_BYTES):
-                data = LOWER[data]
-                solid = np.concatenate([[False], ~IS_BLANK[data], [False]])
-                inside = np.zeros(len(data) + 1, bool)
-                inside[edges] = True
-                turn = solid[1:] != solid[:-1]
-                begins = np.flatnonzero(solid[1:] & (turn | inside)[: len(solid) - 1]).astype(np.int32)
-                stops = np.flatnonzero(solid[:-1] & (turn | inside)[: len(solid) - 1]).astype(np.int32)
-                offsets = np.append(np.stack([begins, stops], axis=1).reshape(-1), len(data)).astype(np.int32)
-                runs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                own = runs.take(pa.array(np.arange(0, len(runs), 2, dtype=np.int32))).dictionary_encode()
-                ends = np.searchsorted(begins, edges[1:]) + np.arange(1, len(edges))
-                tokens = np.zeros(len(begins) + len(edges) - 1, "<u4")
-                inner = np.ones(len(tokens), bool)
-                inner[ends - 1] = False
-                tokens[inner] = own.indices.to_numpy() + 1
-                held = batch.column(2).slice(at, len(edges) - 1)
-                kept = ~held.to_numpy(zero_copy_only=False)
-                words = pa.concat_arrays([pa.array([TEXT_END], pa.binary()), own.dictionary])
-                size = np.diff(ends, prepend=0)
-                learnt = tokens[np.repeat(kept, size)]
-                trained = np.bincount(learnt, minlength=len(words))
-                spoken = np.zeros(len(words), np.int32)
-                spoken[learnt] = np.repeat(batch.column(3).slice(at, len(held)).to_numpy()[kept], size[kept])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([number]),
-                        pa.ListArray.from_arrays([0, len(held)], batch.column(0).slice(at, len(held))),
-                        pa.ListArray.from_arrays([0, len(held)], held),
-                        pa.ListArray.from_arrays([0, len(held)], pa.array(ends.astype(np.int64))),
-                        pa.ListArray.from_arrays([0, len(held)], pa.array(np.diff(edges))),
-                        pa.array([tokens.tobytes()], pa.binary()),
-                        pa.ListArray.from_arrays([0, len(words)], words),
-                        pa.ListArray.from_arrays([0, len(words)], pa.array(trained)),
-                        pa.ListArray.from_arrays([0, len(words)], pa.array(spoken)),
-                    ],
-                    names=["block", "doc_ids", "held_out", "ends", "sizes", "tokens", "words", "trained", "spoken"],
-                )
-                number += 1
-
+            for at, data, edges in slices(batch.column(1), SPLIT_BYTES):
+                parts.append((batch.slice(at, len(edges) - 1), *_words(data, edges), np.diff(edges)))
+                held += len(data)
+                if held >= BLOCK_BYTES:
+                    yield block(number, parts)
+                    number, parts, held = number + 1, [], 0
+        if parts:
+            yield block(number, parts)
+
+    fields = ["block", "doc_ids", "held_out", "ends", "sizes", "tokens", "words", "trained", "spoken"]
     kind = dict(docs.dtypes)[id_col]
     # Languages are dealt to a fixed number of places by a hash, however many there are.
     spoken_in = F.coalesce(F.crc32(F.col(lang_col).cast("string").cast("binary")) % ((1 << LANGUAGE_BITS) - 1) + 1, F.lit(0))
@@ -300,7 +314,7 @@ def _learn_order(texts: DataFrame) -> tuple[np.ndarray, Mixer]:
     def runs(batch: pa.RecordBatch) -> Iterator[Bits]:
         for tokens, ends, held, codes in zip(*batch.columns):
             size, kept = np.diff(ends.values.to_numpy(), prepend=0), ~held.values.to_numpy(zero_copy_only=False)
-            running = np.frombuffer(codes.as_buffer(), "<u4")[np.frombuffer(tokens.as_buffer(), "<u4")[np.repeat(kept, size)]]
+            running = np.frombuffer(codes.as_buffer(), "<u4")[unpacked(tokens, size.sum())[np.repeat(kept, size)]]
             yield from in_order(running, np.cumsum(size[kept]))
 
     rows = texts.select("tokens", "ends", "held_out", "codes").coalesce(max(LEARNERS, texts.count() // LEARNER_BLOCKS))
@@ -414,8 +428,8 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
         within = np.minimum(chance - of_class[codes >> np.uint32(32 - CLASS_BITS)], 0)
         base = np.log10((c + 0.5) / (total + 0.5 * (kinds + 1)))
         row = rows.slice(0, 1)
-        tokens = np.frombuffer(row["tokens"][0].as_buffer(), "<u4")
-        starts = np.concatenate([[0], row["ends"].chunk(0).flatten().to_numpy()[:-1]])
+        ends = row["ends"].chunk(0).flatten().to_numpy()
+        tokens, starts = unpacked(row["tokens"][0], ends[-1]), np.concatenate([[0], ends[:-1]])
         sums = {"known": (c > 0).astype(np.int64), "base": base, "any_order": chance.astype(float), "within": within}
         of = {k: pa.array([np.add.reduceat(x[tokens], starts)]) for k, x in sums.items()}
         return pa.table({k: row[k] for k in kept} | {"codes": pa.array([codes.tobytes()], pa.binary())} | of)
@@ -435,7 +449,7 @@ def score(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str
                 row = {k: batch.column(k)[at] for k in batch.schema.names}
                 ends, sizes, known, base, model_score, within = (row[k].values.to_numpy() for k in ("ends", "sizes", "known", "base", "any_order", "within"))
                 if total:
-                    codes = np.frombuffer(row["codes"].as_buffer(), "<u4")[np.frombuffer(row["tokens"].as_buffer(), "<u4")]
+                    codes = np.frombuffer(row["codes"].as_buffer(), "<u4")[unpacked(row["tokens"], ends[-1])]
                     taken = order.value[1].cost(order.value[0], in_order(codes, ends), len(codes))
                     in_turn = within - np.add.reduceat(taken, np.concatenate([[0], ends[:-1]])) * np.log10(2)
                     model_score = np.logaddexp((model_score + np.log10(ANY_ORDER)) * LN10, (in_turn + np.log10(1 - ANY_ORDER)) * LN10) / LN10
