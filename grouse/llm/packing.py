@@ -122,6 +122,8 @@ def pack_documents(
                     prompts.append(len(head))
                     if len(ids) >= WINDOW:
                         yield placed(last=False)
+            # Before the next batch is read, or two are held at a time.
+            del batch
         if ids:
             yield placed(last=True)
 

@@ -8,6 +8,7 @@ texts are then gathered with NumPy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -67,6 +68,13 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b if b in visible else next(others)) for b in range(256)}
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark reuses its Python workers, which otherwise keep what earlier tasks took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class PieceEncoder:
     """Encodes texts with ``encode``, a function from a list of strings to their lists of ids.
 
@@ -75,6 +83,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
+        give_back_memory()
         self._encode, self._starts = encode, starts
         self._place: dict[str, int] = {}
         self._first, self._length, self._seen = (np.zeros(0, np.int64) for _ in range(3))
