@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from grouse.plans.sparse import summarise
 from grouse.plans.training_sets import fit_sets, moments, numbered_features, without_one_part
 from grouse.queries.sparse import DEFAULT_RATIOS, cleaned_inputs
 from grouse.session import read_table, work_path
-from grouse.sources.tables import version_order
+from grouse.sources.tables import catalogue, clean_feature_cells, current_observations, version_order
 
 #: Penalty fractions of lambda_max that cross-validation compares.
 CHOICES = (0.5, 0.2, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002)
@@ -156,3 +158,62 @@ def refit_selected_groups(spark: SparkSession, data_dir: str, ratio: float = 0.0
     rows = zip(features["feature_id"][chosen].tolist(), features["group_id"][chosen].tolist(), x[chosen].tolist(), refit.tolist())
     result = spark.createDataFrame(list(rows), "feature_id long, group_id long, fit_coef double, refit_coef double")
     return _stored(result, out_dir or work_path(spark, "refit_selected_groups"))
+
+
+def selection_stability(spark: SparkSession, data_dir: str, ratio: float = 0.01, folds: int = 6) -> DataFrame:
+    """How often each group is selected when the model is refitted on every half of the data.
+
+    The cells are summed once for each fold, and a half is the sum of its folds. Its penalty is ``ratio`` of its
+    own ``lambda_max``. ``mean_norm`` is the mean length of a group's coefficients over all halves. A design without cells gives no rows.
+    """
+    if folds < 2 or folds % 2:
+        raise ValueError(f"folds must be an even number, got {folds}")
+    design = _design(spark, data_dir)
+    features = numbered_features(design.cells)
+    if not len(features):
+        return spark.createDataFrame([], "group_id long, times_selected int, mean_norm double")
+    observations = design.response.select("obs_id", F.pmod("obs_id", F.lit(folds)).cast("bigint").alias("part"), "response", F.lit(1.0).alias("weight"))
+    sums = _stored(moments(design.cells, observations, features), work_path(spark, "selection_stability-moments"))
+    halves = list(combinations(range(folds), folds // 2))
+    holds = spark.createDataFrame([(fold, k) for k, half in enumerate(halves) for fold in half], "part long, half long")
+    sets = sums.join(F.broadcast(holds), "part").groupBy(F.col("half").alias("part"), "a", "b").agg(F.sum("value").alias("train"), F.lit(0.0).alias("test"))
+
+    coefficients = fit_sets(sets, features, [ratio]).select("part", F.posexplode("coef").alias("f", "x"))
+    owners = F.broadcast(spark.createDataFrame(features[["f", "group_id"]]))
+    norms = coefficients.join(owners, "f").groupBy("group_id", "part").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
+    return norms.groupBy("group_id").agg(F.count_if(F.col("norm") > 0).cast("int").alias("times_selected"), (F.sum("norm") / len(halves)).alias("mean_norm"))
+
+
+def left_out_features(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> DataFrame:
+    """Features outside every group that the fit would take up if each were offered as a group of its own.
+
+    These are features without a group and those that the catalogue lacks. ``score`` is a feature's correlation with what the fit
+    leaves unexplained; above the penalty, the feature ``enters``, and ``coef`` is its best coefficient beside the fitted model.
+    """
+    if not 0 < ratio <= 1:
+        raise ValueError(f"ratio must lie in (0, 1], got {ratio}")
+    path = work_path(spark, "left_out_features")
+    cells, groups, versions = (read_table(spark, data_dir, t) for t in ("feature_cells", "feature_groups", "observations"))
+    known = catalogue(groups)
+    ids = cells.select(F.col("feature_id").cast("bigint").alias("feature_id")).distinct()
+    unknown = ids.join(known, "feature_id", "left_anti").withColumn("group_id", F.lit(None).cast("bigint")).withColumn("position", F.lit(None).cast("int"))
+    clean = _stored(clean_feature_cells(cells, known.unionByName(unknown), versions).clean, f"{path}/clean")
+    design = sparse_design(clean, _stored(current_observations(versions), f"{path}/current"))
+
+    features, top, x = numbered_features(design.cells), 0.0, np.zeros(0)
+    if len(features):
+        summary = summarise(spark, design)
+        gram, q = summary.space.cross_gram[:-1, :-1], summary.space.cross_gram[:-1, -1]
+        features, top, x = summary.features, summary.lambda_max, np.zeros(len(q))
+        if ratio < 1:
+            x = descend(gram, q, eigen_blocks(gram, features["group_id"].to_numpy()), ratio * top, x)
+    model = spark.createDataFrame([(int(f), float(c)) for f, c in zip(features["feature_id"], x) if c], "feature_id long, x double")
+    explained = design.cells.join(F.broadcast(model), "feature_id").groupBy("obs_id").agg(F.sum(F.col("value") * F.col("x")).alias("explained"))
+    left = design.response.join(explained, "obs_id", "left").select("obs_id", (F.col("response") - F.coalesce("explained", F.lit(0.0))).alias("left"))
+
+    offered = clean.where("group_id is null").join(left, "obs_id").groupBy("feature_id")
+    offered = offered.agg(F.sum(F.col("value") * F.col("left")).alias("q"), F.sum(F.col("value") * F.col("value")).alias("size"))
+    offered = offered.join(known.select("feature_id").distinct().withColumn("known", F.lit(True)), "feature_id", "left")
+    score, penalty = F.abs("q"), F.lit(ratio * top)
+    coef = F.when(score > penalty, F.signum("q") * (score - penalty) / F.col("size")).otherwise(0.0)
+    return offered.select("feature_id", F.coalesce("known", F.lit(False)).alias("known"), score.alias("score"), (score > penalty).alias("enters"), coef.alias("coef"))

@@ -1,6 +1,7 @@
 """Jobs on small made-up tables against plain fits on dense matrices."""
 
 import datetime as dt
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -121,6 +122,45 @@ def test_screened_groups_are_zero_and_refits_fit_better(spark, tables):
     assert selection.refit_selected_groups(spark, folder, ratio=1.0).count() == 0
 
 
+def test_stability_equals_a_fit_of_every_half(spark, tables):
+    folder, a, b, groups, _ = tables
+    known, fold = np.arange(60) != 4, np.arange(60) % 6
+    chosen, norms = dict.fromkeys((1, 2, 3), 0), dict.fromkeys((1, 2, 3), 0.0)
+    for half in combinations(range(6), 3):
+        own = known & np.isin(fold, half)
+        x = plain_fit(a[own], b[own], groups, 0.3 * highest(a[own], b[own], groups))
+        for g in chosen:
+            norm = np.linalg.norm(x[groups == g])
+            chosen[g], norms[g] = chosen[g] + (norm > 0), norms[g] + norm / 20
+    got = {r.group_id: r for r in selection.selection_stability(spark, folder, ratio=0.3).collect()}
+    assert {g: r.times_selected for g, r in got.items()} == chosen
+    assert any(0 < n < 20 for n in chosen.values())
+    assert all(got[g].mean_norm == pytest.approx(norms[g], abs=1e-5) for g in chosen)
+
+
+def test_left_out_features_that_enter_would_change_the_fit(spark, tables, scratch):
+    folder, a, b, groups, _ = tables
+    known = np.arange(60) != 4
+    x = plain_fit(a[known], b[known], groups, 0.1 * highest(a[known], b[known], groups))
+    left = np.where(known, b - a @ x, 0.0)
+    # One feature without a group follows what is left; the catalogue lacks another, and a third has only a zero.
+    extra = {20: left + 0.1, 21: np.where(np.arange(60) == 7, 0.001, 0.0)}
+    cells = [(i, f, float(v)) for f, column in extra.items() for i, v in enumerate(column) if v] + [(1, 22, 0.0), (4, 23, 1.0), (5, 24, float("nan"))]
+    both = spark.createDataFrame(cells, "obs_id long, feature_id long, value double").union(spark.read.parquet(f"{folder}/feature_cells.parquet"))
+    both.write.parquet(f"{scratch}/feature_cells.parquet")
+    catalogue = spark.read.parquet(f"{folder}/feature_groups.parquet")
+    catalogue.union(spark.createDataFrame([(20, None, None, "f", None)], catalogue.schema)).write.parquet(f"{scratch}/feature_groups.parquet")
+    spark.read.parquet(f"{folder}/observations.parquet").write.parquet(f"{scratch}/observations.parquet")
+    got = {r.feature_id: r for r in selection.left_out_features(spark, scratch, ratio=0.1).collect()}
+    penalty = 0.1 * highest(a[known], b[known], groups)
+    assert {f: (r.known, r.enters) for f, r in got.items()} == {20: (True, True), 21: (False, False), 22: (False, False)}
+    for f, column in extra.items():
+        score = column[known] @ left[known]
+        assert got[f].score == pytest.approx(abs(score), abs=1e-4)
+        want = np.sign(score) * max(0.0, abs(score) - penalty) / np.sum(column[known] ** 2)
+        assert got[f].coef == pytest.approx(want, abs=1e-4)
+
+
 def test_factors_equal_a_fit_on_explicit_columns(spark, scratch):
     rng = np.random.default_rng(2)
     lines = [(int(rng.integers(9)), int(rng.integers(5)), "AB"[int(rng.integers(2))], None if i % 7 == 0 else "O", float(rng.normal())) for i in range(80)]
