@@ -126,6 +126,12 @@ def test_resume_after_stop_equals_uninterrupted(spark, data_root):
             assert b[c] == pytest.approx(a[c], rel=1e-9, abs=1e-12)
 
 
+def test_a_finished_fit_cannot_be_resumed(spark, data_root):
+    # This run ends after two iterations.
+    with pytest.raises(ValueError, match="number of iterations"):
+        dense_fits.resume_fit_after_stop(spark, f"{data_root}/sf0.001", run_id=1021, k=2)
+
+
 def test_convergence_flag_only_on_last_row(spark, data_root):
     rows = dense_fits.convergence_check(spark, f"{data_root}/sf0.001").orderBy("iter").collect()
     assert rows[-1].converged and rows[-1].stop
