@@ -93,8 +93,12 @@ def backtest_by_month(spark: SparkSession, data_dir: str, ratio: float = 0.1, ou
     trained = tested.join(changes.select("obs_id", F.col("part").alias("since"), F.col("weight").alias("w")), "obs_id").where("since <= part")
     trained = trained.groupBy("obs_id").agg(F.sum("w").alias("w")).where("w > 0").select("obs_id")
     tested = tested.join(trained, "obs_id", "left_anti").withColumn("weight", F.lit(1.0))
-    tests = _stored(moments(cells, tested, features), f"{path}/tests")
-    sums = _stored(moments(cells, changes, features), f"{path}/moments")
+    # Both are summed in one pass over the cells: changes in even parts, tests in odd ones.
+    part = F.col("part") * 2
+    each = changes.withColumn("part", part).unionByName(tested.withColumn("part", part + 1))
+    both = _stored(moments(cells, each, features), f"{path}/moments").withColumn("tested", F.col("part") % 2 == 1)
+    both = both.withColumn("part", F.floor(F.col("part") / 2).cast("bigint"))
+    tests, sums = both.where("tested").drop("tested"), both.where("not tested").drop("tested")
 
     months = [r.part for r in tests.select("part").distinct().sort("part").collect()]
     if not months:
@@ -197,8 +201,9 @@ def left_out_features(spark: SparkSession, data_dir: str, ratio: float = 0.01) -
     known = catalogue(groups)
     ids = cells.select(F.col("feature_id").cast("bigint").alias("feature_id")).distinct()
     unknown = ids.join(known, "feature_id", "left_anti").withColumn("group_id", F.lit(None).cast("bigint")).withColumn("position", F.lit(None).cast("int"))
-    clean = _stored(clean_feature_cells(cells, known.unionByName(unknown), versions).clean, f"{path}/clean")
-    design = sparse_design(clean, _stored(current_observations(versions), f"{path}/current"))
+    current = _stored(current_observations(versions), f"{path}/current")
+    clean = clean_feature_cells(cells, known.unionByName(unknown), current, keep=("labelled",)).write(path).clean
+    design = sparse_design(clean, current)
 
     features, top, x = numbered_features(design.cells), 0.0, np.zeros(0)
     if len(features):

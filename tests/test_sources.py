@@ -145,6 +145,20 @@ def test_clean_feature_cells_reasons(spark):
     assert not any(math.isnan(v) for _, _, v, _ in clean)
 
 
+def test_cells_are_shuffled_once_and_written_in_one_pass(spark, scratch):
+    catalogue = spark.createDataFrame([(10, 1, 0)], "feature_id long, group_id long, position int")
+    current = current_observations(obs_frame(spark, [(1, 1.0, T0, T0), (2, None, T0, T0)]))
+    cells = spark.createDataFrame([(1, 10, 0.0), (1, 10, -0.0), (2, 10, 3.0), (3, 10, 1.0)], "obs_id long, feature_id long, value double")
+    found = clean_feature_cells(cells, catalogue, current.localCheckpoint(), keep=("labelled",))
+    plan = found.classified._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # the cells and the observations
+    written = found.write(scratch)
+    for kind in found, written:
+        assert sorted((r.obs_id, r.value, r.labelled) for r in kind.clean.collect()) == [(1, 0.0, True), (2, 3.0, False)]
+        assert [(r.obs_id, r.reason) for r in kind.quarantine.collect()] == [(3, "unknown_observation")]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/reason_counts").collect()] == [("unknown_observation", 1)]
+
+
 def test_text_files_round_trip(spark, scratch):
     from grouse.sources.files import read_text_lines
 
