@@ -59,3 +59,11 @@ def test_a_shared_passage_of_a_long_text_is_found_whole(spark):
     docs = [(1, "start " + passage + " end " + passage), (2, " ".join(passage.split()[:9])), (3, " ".join(passage.split()[20:30]))]
     got = leaks.contamination(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame([(5, passage)], "item_id bigint, text string"))
     assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in got.collect()) == [(1, 120, True), (2, 0, False), (3, 10, True)]
+
+
+def test_results_that_grow_with_the_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "x y")], "doc_id long, text string")
+    found = leaks.contamination(docs, spark.createDataFrame([("i", "b c")], "item_id string, text string"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin [row") == 2
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {1: 2, 2: 0}
