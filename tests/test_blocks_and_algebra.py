@@ -125,3 +125,16 @@ def test_block_solve_and_shrink_match_direct_solves(spark, data_root):
         assert np.linalg.norm(got - want) <= 1e-6 * max(np.linalg.norm(want), 1e-12) or (
             np.all(want == 0) and np.all(got == 0)
         )
+
+
+def test_gram_tiles_grow_with_their_group(spark):
+    from grouse.operators.blocks import group_features
+
+    assert all(size / algebra.gram_tile_columns(size) <= 17 for size in (100, 5_000, 100_000))
+    a = np.random.default_rng(1).normal(size=(150, 4))
+    columns = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(a)], "col_id long, values array<double>")
+    found = np.full((150, 150), np.nan)
+    rows = algebra.block_gram(group_features(columns, 1, 4), tile=100).collect()
+    for r in rows:
+        found[r.i, r.j] = r.value
+    assert len(rows) == 150**2 and np.allclose(found, a @ a.T)
