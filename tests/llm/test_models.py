@@ -204,3 +204,12 @@ def test_marked_elements_end_where_html_ends_them():
     assert text("<div><p class='notice'>x</div>a") == ["a"]
     assert text("<ul><li class='promo'>x<ul><li>y<li>z</ul>x<li>a<li class=ad>x</ul>b") == ["a", "b"]
     assert text("<dl><dt class=ad>x<dd>a</dl><p class=ad>x</p>b") == ["a", "b"]
+
+
+def test_least_scores_count_every_text(spark):
+    # A model that is sure of texts with an e and half sure of all others; one text in a hundred has none.
+    landmark = np.zeros((1, language.BUCKETS), np.float32)
+    landmark[0, ord("e")] = 1
+    model = language.Model(["en"], landmark, np.ones((1, 1), np.float32))
+    docs = spark.range(10_100).selectExpr("if(id < 100, 'b', 'e') as text", "'en' as lang")
+    assert language.least_scores(docs, model) == [0.5] * 11
