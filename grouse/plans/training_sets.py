@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grouse.functions.sizing import require_at_most
+from grouse.functions.sizing import parts_to_sort, require_at_most
 from grouse.plans.descent import descend, eigen_blocks
 from grouse.plans.summary import MAX_TALL_FEATURES
 
@@ -57,6 +57,7 @@ def moments(cells: DataFrame, observations: DataFrame, features: pd.DataFrame) -
     found = rows.select("part", F.explode(F.array(entry(response, response, b * b), entry(response, one, b), entry(one, one, F.lit(1.0)))).alias("e"))
     if n:
         mine = cells.join(F.broadcast(number), "feature_id").select("obs_id", F.col("f").alias("a"), F.col("value").alias("x"))
+        mine = mine.repartition(parts_to_sort(cells), "obs_id")
         weighted = mine.join(rows, "obs_id")
         with_response = weighted.select("part", F.explode(F.array(entry(F.col("a"), response, F.col("x") * b), entry(F.col("a"), one, F.col("x")))).alias("e"))
         other = mine.select("obs_id", F.col("a").alias("b"), F.col("x").alias("y"))

@@ -3,6 +3,8 @@ import math
 
 import pytest
 
+from grouse.operators.sparse import feature_gram, group_gram, sparse_design
+from grouse.plans.training_sets import moments, numbered_features
 from grouse.sources.tables import clean_feature_cells, current_observations, validate_fit_params
 from grouse.sources.text import (
     check_response_length,
@@ -159,6 +161,21 @@ def test_cells_are_shuffled_once_and_written_in_one_pass(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/reason_counts").collect()] == [("unknown_observation", 1)]
 
 
+def test_shuffles_before_a_sort_have_more_parts_for_more_cells(spark, monkeypatch):
+    monkeypatch.setattr("grouse.functions.sizing.ROWS_TO_SORT", 10)
+    catalogue = spark.createDataFrame([(10, 1, 0), (11, 1, 1)], "feature_id long, group_id long, position int")
+    current = current_observations(obs_frame(spark, [(i, 1.0, T0, T0) for i in range(185)])).localCheckpoint()
+    cells = spark.createDataFrame([(i, f, 1.0) for i in range(185) for f in (10, 11)], "obs_id long, feature_id long, value double")
+    classified = clean_feature_cells(cells, catalogue, current, keep=("labelled",)).classified
+    design = sparse_design(classified.where("reason is null").localCheckpoint(), current)
+    observations = design.response.selectExpr("obs_id", "0L as part", "response", "1.0D as weight")
+    sums = moments(design.cells, observations, numbered_features(design.cells))
+    for df in classified, group_gram(design), feature_gram(design), sums:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert ", 37), REPARTITION_BY_NUM" in plan
+    assert sorted(r.value for r in group_gram(design).collect()) == [185.0] * 4
+
+
 def test_text_files_round_trip(spark, scratch):
     from grouse.sources.files import read_text_lines
 
