@@ -15,12 +15,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouse.functions.sizing import parts_to_sort, require_at_most
+from grouse.functions.sizing import require_at_most
 from grouse.plans.descent import descend, eigen_blocks
-from grouse.plans.summary import MAX_TALL_FEATURES
+from grouse.plans.summary import MAX_TALL_FEATURES, moments
+
+__all__ = ["fit_sets", "moments", "numbered_features", "without_one_part"]
 
 FIT_SCHEMA = (
     "part long, lambda_ratio double, lambda_max double, penalty double, train_observations double, "
@@ -39,33 +41,6 @@ def numbered_features(cells: DataFrame) -> pd.DataFrame:
     return features.assign(f=np.arange(len(features), dtype=np.int64))
 
 
-def moments(cells: DataFrame, observations: DataFrame, features: pd.DataFrame) -> DataFrame:
-    """Moments ``(part, a, b, value)``, ``a <= b``, of each part of the observations.
-
-    ``cells``: ``(obs_id, feature_id, value)``. ``observations``: ``(obs_id, part, response, weight)``; one that counts in
-    several parts has a row for each, and a weight of -1 takes it out of its part.
-    """
-    n = len(features)
-    number = cells.sparkSession.createDataFrame(features[["feature_id", "f"]]) if n else None
-    rows = observations.select("obs_id", "part", "response", "weight")
-    one, response = F.lit(n + 1).cast("bigint"), F.lit(n).cast("bigint")
-
-    def entry(a: Column, b: Column, value: Column) -> Column:
-        return F.struct(a.alias("a"), b.alias("b"), (F.col("weight") * value).alias("value"))
-
-    b = F.col("response")
-    found = rows.select("part", F.explode(F.array(entry(response, response, b * b), entry(response, one, b), entry(one, one, F.lit(1.0)))).alias("e"))
-    if n:
-        mine = cells.join(F.broadcast(number), "feature_id").select("obs_id", F.col("f").alias("a"), F.col("value").alias("x"))
-        mine = mine.repartition(parts_to_sort(cells), "obs_id")
-        weighted = mine.join(rows, "obs_id")
-        with_response = weighted.select("part", F.explode(F.array(entry(F.col("a"), response, F.col("x") * b), entry(F.col("a"), one, F.col("x")))).alias("e"))
-        other = mine.select("obs_id", F.col("a").alias("b"), F.col("x").alias("y"))
-        pairs = weighted.join(other, "obs_id").where("a <= b").select("part", entry(F.col("a"), F.col("b"), F.col("x") * F.col("y")).alias("e"))
-        found = found.union(with_response).union(pairs)
-    return found.groupBy("part", "e.a", "e.b").agg(F.sum("e.value").alias("value"))
-
-
 def without_one_part(parts: DataFrame, count: int) -> DataFrame:
     """Training sets ``0 .. count-1``, each the total less one part, which is its test set; set ``count`` is the total.
 

@@ -4,8 +4,10 @@ import datetime as dt
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from grouse.plans.training_sets import moments
 from grouse.queries import factors, selection, text_files
 from grouse.queries.dense import block_solve, group_partial_refit, group_shrink
 
@@ -256,3 +258,20 @@ def test_fits_with_loose_tolerances_return_the_optimum(spark, data_root, run_id)
         norm = np.linalg.norm(x[own])
         gap = np.linalg.norm(left[own] - penalty * x[own] / norm) if norm else np.linalg.norm(left[own]) - penalty
         assert gap <= 1e-3 * penalty
+
+
+def test_moments_shuffle_the_cells_once(spark):
+    cells = spark.createDataFrame([(1, 7, 2.0), (1, 8, 3.0), (2, 8, -1.0)], "obs_id long, feature_id long, value double")
+    rows = [(1, 0, 5.0, 1.0), (1, 4, 5.0, -1.0), (2, 0, 0.5, 1.0), (3, 0, 4.0, 1.0)]
+    observations = spark.createDataFrame(rows, "obs_id long, part long, response double, weight double")
+    found = moments(cells, observations, pd.DataFrame({"feature_id": [7, 8], "f": [0, 1]}))
+    # The cells, the observations and the sums.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 3
+    vectors = {1: np.array([2.0, 3.0]), 2: np.array([0.0, -1.0]), 3: np.zeros(2)}
+    want = {0: np.zeros((4, 4)), 4: np.zeros((4, 4))}
+    for obs, part, response, weight in rows:
+        v = np.append(vectors[obs], [response, 1.0])
+        want[part] += weight * np.outer(v, v)
+    assert {(r.part, r.a, r.b): r.value for r in found.collect()} == {
+        (p, a, b): m[a, b] for p, m in want.items() for a in range(4) for b in range(a, 4) if m[a, b]
+    }
